@@ -1,0 +1,64 @@
+"""Heavy hitters in one pass: mergeable Misra-Gries summaries per partition.
+
+Each partition keeps at most ``k`` counters (Misra-Gries: when a new value
+finds no free counter, every counter drops by the smallest count).  Summaries
+of different partitions add up, and the sum undercounts every value by at most
+N / (k + 1), where N is the number of rows.  Only the small summaries are
+shuffled, so a value holding a third of all rows costs no more than any other.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarize(k: int, col: str):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        n = 0
+        for pdf in batches:
+            values = pdf[col].dropna()
+            n += len(values)
+            # Exact counts of the batch, then merge into the running summary.
+            for v, c in values.value_counts(sort=False).items():
+                counts[v] = counts.get(v, 0) + int(c)
+            if len(counts) > k:
+                counts = _trim(counts, k)
+        out = pd.DataFrame({"value": pd.Series(list(counts.keys()), dtype="int64"),
+                            "count": pd.Series(list(counts.values()), dtype="int64")})
+        # One extra row carries the partition's row count (value null).
+        total = pd.DataFrame({"value": pd.Series([None], dtype="Int64"), "count": pd.Series([n], dtype="int64")})
+        yield pd.concat([out.astype({"value": "Int64"}), total], ignore_index=True)
+    return summarize
+
+
+def _trim(counts: dict, k: int) -> dict:
+    """Misra-Gries reduction: subtract the (k+1)-th largest count and keep what stays positive."""
+    values = np.fromiter(counts.values(), dtype=np.int64)
+    cut = np.partition(values, len(values) - (k + 1))[len(values) - (k + 1)]
+    return {v: c - cut for v, c in counts.items() if c > cut}
+
+
+def heavy_hitters(df: DataFrame, col: str, support: float, error: float) -> DataFrame:
+    """Values of ``col`` (non-null, integer) with frequency near or above ``support`` * N.
+
+    Every value with frequency >= ``support`` * N is returned, none below
+    (``support`` - ``error``) * N, and each estimate ``n_est`` is within
+    ``error`` * N of the true count.  Returns (value, n_est).
+    """
+    k = int(np.ceil(2.0 / error))  # undercount <= N/(k+1) < error * N / 2
+    summaries = df.select(F.col(col).cast("bigint").alias(col)).mapInPandas(
+        _summarize(k, col), "value bigint, count bigint")
+    # The merged summary is small (at most k values per partition); keep it so the
+    # data is read once, then read N from its total row.
+    totals = summaries.groupBy("value").agg(F.sum("count").alias("n")).checkpoint(eager=True)
+    n_rows = totals.where(F.col("value").isNull()).first()
+    n_total = int(n_rows["n"]) if n_rows is not None and n_rows["n"] is not None else 0
+    # Estimates undercount by at most error*N/2: report those reaching support - error/2.
+    return (totals.where(F.col("value").isNotNull() & (F.col("n") >= (support - error / 2) * n_total))
+            .select("value", F.col("n").cast("double").alias("n_est")))
