@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions import ci, iso_date, label_of, text_length, utc_timestamp
-from lectern.operators.firstwins import mark_sole_earliest
+from lectern.operators.firstwins import ARRIVAL, sole_earliest
 from lectern.session import new_workspace
 from lectern.sources import LOAD_ORDER, SPECS, TableSpec, read_raw, read_stored, table_path
 from lectern.sources.schema import LOAD_TIME
@@ -110,6 +110,8 @@ def validate(batch: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] |
                   .drop("_parent"))
         tagged = tagged.select(*spec.column_names, RULE)
 
+    # Materialize the row- and parent-checked batch once: every key below reads it.
+    tagged = tagged.checkpoint(eager=True)
     valid = tagged.where(F.col(RULE).isNull()).drop(RULE).withColumn("_src", F.lit(1))
     broken = tagged.where(F.col(RULE).isNotNull())
     pool = valid
@@ -121,15 +123,24 @@ def validate(batch: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] |
     if stored is not None and order is None:
         # Without an arrival order inside the batch, stored rows still come first.
         order = [F.col("_src")]
+    # Each key's winners come from the same pool, independently of the other keys.
+    checked = valid
     flags = []
     for key in spec.unique_keys:
         flag = f"_ok_{key.name}"
-        pool = mark_sole_earliest(pool, _unique_key_exprs(spec, key), order, flag)
+        kexpr = _unique_key_exprs(spec, key)
+        winners = sole_earliest(pool, kexpr, order).withColumn(flag, F.lit(True))
+        on = list(kexpr) if order is None else list(kexpr) + [ARRIVAL]
+        keyed = checked.withColumns(kexpr)
+        if order is not None:
+            keyed = keyed.withColumn(ARRIVAL, F.struct(*order))
+        present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in kexpr])
+        checked = (keyed.join(winners, on, "left")
+                   .withColumn(flag, F.coalesce(F.col(flag), ~present))
+                   .drop(*on))
         flags.append((key.name, flag))
     dup_rule = _first_rule([(f"duplicate:{name}", ~F.col(flag)) for name, flag in flags])
-    checked = (pool.where(F.col("_src") == 1)
-               .withColumn(RULE, dup_rule)
-               .select(*spec.column_names, RULE))
+    checked = checked.withColumn(RULE, dup_rule).select(*spec.column_names, RULE)
     return checked.unionByName(broken)
 
 
