@@ -1,7 +1,10 @@
 """Approximate enrollment and grade statistics with stated error bounds.
 
-- distinct students per subject: HyperLogLog++ (``approx_count_distinct``) at
-  1% relative standard deviation, comfortably inside a 5% error budget;
+- distinct students per subject: DataSketches HLL (``hll_sketch_agg``), which
+  keeps an exact list of hashed ids while a group is small and switches to
+  HyperLogLog registers (about 0.8% relative standard error at lgK 14) as it
+  grows, so both a twelve-student subject and the common-core subject stay
+  well inside a 5% error budget;
 - grade quartiles per course: Greenwald-Khanna summaries
   (``percentile_approx``) whose rank error is 1/accuracy of the group size;
 - heavy-hitter subjects: mergeable Misra-Gries summaries in one pass
@@ -19,17 +22,18 @@ from pyspark.sql import functions as F
 from lectern.operators.heavy_hitters import heavy_hitters
 from lectern.sources import read_raw
 
-DISTINCT_RSD = 0.01
+DISTINCT_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 HEAVY_SUPPORT = 0.01
 HEAVY_ERROR = 0.005
 
 
-def approx_distinct_students_per_subject(enrollments: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_students_per_subject(enrollments: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct students per subject (every status counts)."""
+    sketch = F.hll_sketch_agg(F.col("student_id"), lg_k)
     return (enrollments.where(F.col("subject_id").isNotNull())
             .groupBy("subject_id")
-            .agg(F.approx_count_distinct("student_id", rsd).cast("double").alias("n_students_est")))
+            .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("n_students_est")))
 
 
 def approx_grade_quantiles_by_course(grades: DataFrame, subjects: DataFrame,
