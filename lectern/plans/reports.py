@@ -148,8 +148,9 @@ def people_roles_job(spark: SparkSession, root: str) -> DataFrame:
     return people_roles(*_t(spark, root, "people", "students", "teachers"))
 
 
-# The reference scenario's report card is for this student; any name can be passed.
-DEFAULT_STUDENT_NAME = "Ana Clara Souza"
+# Default name for the report card job; a name shared by several students, spelt
+# several ways, so the job shows namesakes mixing.  Pass any name.
+DEFAULT_STUDENT_NAME = "Gumercina Alança"
 
 
 def report_card_job(spark: SparkSession, root: str, student_name: str = DEFAULT_STUDENT_NAME) -> DataFrame:
