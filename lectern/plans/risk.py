@@ -79,13 +79,18 @@ def overdue_scores(installments: DataFrame, contracts: DataFrame, payments: Data
     rows = (rows.withColumn("hist_rate", F.when(n > 0, (F.coalesce(F.col("hist_overdue"), F.lit(0.0)) - own) / n))
             .withColumn("hist_n", n.cast("double"))
             .withColumn("due_month", F.month("due_on").cast("double"))
-            .withColumn("is_train", train_flag))
+            .withColumn("is_train", train_flag)
+            .select("installment_id", "label", "is_train", *FEATURES))
+    # The optimizer passes over the training rows many times: materialize the
+    # joined feature table once (in the shared checkpoint folder) instead of
+    # recomputing every join on every pass.
+    rows = rows.checkpoint(eager=True)
     means = rows.where("is_train").agg(*[F.avg(c).alias(c) for c in FEATURES]).first().asDict()
     filled = rows.fillna({c: float(means[c]) if means[c] is not None else 0.0 for c in FEATURES})
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=100),
+        LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=50),
     ]).fit(filled.where("is_train"))
     scored = model.transform(filled.where(~F.col("is_train")))
     return scored.select("installment_id", vector_to_array("probability")[1].alias("p_overdue"))
