@@ -29,22 +29,30 @@ def people_roles(people: DataFrame, students: DataFrame, teachers: DataFrame) ->
                      role_flag(F.col("_is_teacher")).alias("is_teacher")))
 
 
+def _student_names(students: DataFrame, people: DataFrame, *extra: str) -> DataFrame:
+    """(student_id, student_name, extra people columns): the two role tables joined once.
+
+    Joining the dimensions first means a large fact table (enrollments, grades,
+    installments) is shuffled once, on student_id, rather than once per hop.
+    """
+    p = people.select("person_id", F.col("name").alias("student_name"), *extra)
+    return students.select("student_id", "person_id").join(p, "person_id").drop("person_id")
+
+
 def _report_cards(students, people, enrollments, subjects, courses, grades,
                   name: str | None = None) -> DataFrame:
-    p = people.select("person_id", F.col("name").alias("student_name"))
+    p = people
     if name is not None:
         # Filter people first: Catalyst keeps it below the joins.
-        p = p.where(ci_equals("student_name", name))
-    st = students.select("student_id", "person_id")
+        p = people.where(ci_equals("name", name))
+    who = _student_names(students, p)
     en = enrollments.select("student_id", "subject_id")
-    sb = subjects.select("subject_id", "subject_name", "course_id")
-    co = courses.select("course_id", "course_name")
+    catalog = (subjects.select("subject_id", "subject_name", "course_id")
+               .join(courses.select("course_id", "course_name"), "course_id"))
     gr = grades.select("student_id", "subject_id", "absences", "final_grade")
-    return (st.join(p, "person_id")
-              .join(en, "student_id")
-              .join(sb, "subject_id")
-              .join(co, "course_id")
-              .join(gr, ["student_id", "subject_id"])
+    return (en.join(gr, ["student_id", "subject_id"])
+              .join(who, "student_id")
+              .join(catalog, "subject_id")
               .withColumn("outcome", outcome("final_grade", "absences")))
 
 
@@ -61,10 +69,9 @@ def all_report_cards(students, people, enrollments, subjects, courses, grades) -
 
 
 def _debtors(installments, contracts, students, people) -> DataFrame:
-    c = contracts.select("contract_id", "student_id")
-    s = students.select("student_id", "person_id")
-    p = people.select("person_id", F.col("name").alias("student_name"), "cpf")
-    return installments.join(c, "contract_id").join(s, "student_id").join(p, "person_id")
+    owner = contracts.select("contract_id", "student_id").join(_student_names(students, people, "cpf"),
+                                                               "student_id")
+    return installments.join(owner, "contract_id")
 
 
 def unpaid_installments(installments, contracts, students, people) -> DataFrame:
@@ -76,22 +83,18 @@ def unpaid_installments(installments, contracts, students, people) -> DataFrame:
 
 def enrollment_report(enrollments, students, people, subjects) -> DataFrame:
     """All enrollments with student and subject names, sorted by student name."""
-    s = students.select("student_id", "person_id")
-    p = people.select("person_id", F.col("name").alias("student_name"))
     sb = subjects.select("subject_id", "subject_name")
     return (enrollments.select("student_id", "subject_id", "enrolled_on")
-            .join(s, "student_id").join(p, "person_id").join(sb, "subject_id")
+            .join(_student_names(students, people), "student_id").join(sb, "subject_id")
             .select("student_name", "subject_name", "enrolled_on")
             .orderBy(ci("student_name")))
 
 
 def grade_report(grades, students, people, subjects) -> DataFrame:
     """All grades with student, subject and outcome, sorted by student then subject name."""
-    s = students.select("student_id", "person_id")
-    p = people.select("person_id", F.col("name").alias("student_name"))
     sb = subjects.select("subject_id", "subject_name")
     return (grades.select("student_id", "subject_id", "final_grade", "absences")
-            .join(s, "student_id").join(p, "person_id").join(sb, "subject_id")
+            .join(_student_names(students, people), "student_id").join(sb, "subject_id")
             .select("student_name", "subject_name", "final_grade", "absences",
                     outcome("final_grade", "absences").alias("outcome"))
             .orderBy(ci("student_name"), ci("subject_name")))
