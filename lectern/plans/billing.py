@@ -137,6 +137,38 @@ def contract_overlaps(contracts: DataFrame) -> DataFrame:
         "student_id", F.col("item_a").alias("contract_id_a"), F.col("item_b").alias("contract_id_b"))
 
 
+AGING_BUCKETS = ((1, 30, "1-30"), (31, 60, "31-60"), (61, 90, "61-90"))
+AGING_OLDEST = "91+"
+DEFAULT_AS_OF = "2026-01-01"
+
+
+def receivables_aging(contracts: DataFrame, installments: DataFrame, payments: DataFrame,
+                      as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Unpaid tuition past due on ``as_of``, per student and age bucket (days past due).
+
+    An installment is outstanding when its due date is before ``as_of`` and the
+    payments made on or before ``as_of`` sum to less than its amount; whatever
+    its stored status says.  Buckets: 1-30, 31-60, 61-90 and 91+ days.
+    """
+    day = F.lit(as_of).cast("date")
+    owner = contracts.where(F.col("student_id").isNotNull()).select("contract_id", "student_id").distinct()
+    paid = (payments.distinct().where(F.col("paid_on") <= day)
+            .groupBy("installment_id").agg(F.sum("amount_paid").alias("paid")))
+    due = (installments.distinct().where(F.col("amount").isNotNull() & (F.col("due_on") < day))
+           .select("installment_id", "contract_id", "due_on", "amount"))
+    left = (F.col("amount") - F.coalesce(F.col("paid"), F.lit(0))).cast("decimal(20,2)")
+    age = F.datediff(day, F.col("due_on"))
+    bucket = F.lit(AGING_OLDEST)
+    for lo, hi, label in reversed(AGING_BUCKETS):
+        bucket = F.when(age.between(lo, hi), F.lit(label)).otherwise(bucket)
+    return (due.join(paid, "installment_id", "left")
+            .withColumn("outstanding", left).where(F.col("outstanding") > 0)
+            .join(owner, "contract_id")
+            .groupBy("student_id", bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("n_installments"),
+                 F.sum("outstanding").cast("decimal(20,2)").alias("outstanding")))
+
+
 def dedupe_payment_replays(payments: DataFrame) -> DataFrame:
     """One copy of each distinct payments row (nulls equal to nulls), values unchanged."""
     return payments.distinct()
@@ -181,6 +213,11 @@ def contract_overlaps_job(spark: SparkSession, root: str) -> DataFrame:
     return contract_overlaps(read_raw(spark, root, "contracts"))
 
 
+def receivables_aging_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return receivables_aging(read_raw(spark, root, "contracts"), read_raw(spark, root, "installments"),
+                             read_raw(spark, root, "payments"), as_of)
+
+
 def dedupe_payment_replays_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write the de-duplicated payments table and return it as written.
 
