@@ -44,7 +44,8 @@ def subject_outcome_summary(grades: DataFrame) -> DataFrame:
             .groupBy("subject_id")
             .agg(F.count(F.lit(1)).alias("n_graded"),
                  F.count_if(passed()).alias("n_passed"),
-                 F.avg(F.col("final_grade").cast("double")).alias("avg_grade"),
+                 # Exact decimal sum, one division: the same value however rows are partitioned.
+                 (F.sum("final_grade").cast("double") / F.count("final_grade")).alias("avg_grade"),
                  F.max("absences").alias("max_absences")))
 
 
