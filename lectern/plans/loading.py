@@ -16,6 +16,7 @@ refused rows go to a quarantine table with the rule each broke.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -212,14 +213,38 @@ def _ancestors(name: str) -> list[str]:
     return [t for t in LOAD_ORDER if t in need]
 
 
+def _levels(names: list[str]) -> list[list[str]]:
+    """Tables grouped by depth in the foreign-key graph: each group needs only earlier groups."""
+    depth: dict[str, int] = {}
+    for t in LOAD_ORDER:
+        depth[t] = 1 + max((depth[p] for p in PARENTS[t]), default=-1)
+    groups: dict[int, list[str]] = {}
+    for t in LOAD_ORDER:
+        if t in names:
+            groups.setdefault(depth[t], []).append(t)
+    return [groups[d] for d in sorted(groups)]
+
+
 def stage_tables(spark: SparkSession, raw_root: str, names: list[str], workspace: str) -> dict[str, StagedTable]:
-    """Validate raw tables parents first, each child against its parents' accepted rows."""
+    """Validate raw tables parents first, each child against its parents' accepted rows.
+
+    Tables of the same depth do not depend on each other, so their validations
+    are submitted together as concurrent Spark jobs; the next depth starts when
+    they are all written.
+    """
     staged: dict[str, StagedTable] = {}
-    for t in LOAD_ORDER:
-        if t not in names:
-            continue
+
+    def run(t: str) -> StagedTable:
         parents = {p: staged[p].accepted() for p in PARENTS[t]}
-        staged[t] = stage(spark, t, read_raw(spark, raw_root, t), parents, workspace)
+        return stage(spark, t, read_raw(spark, raw_root, t), parents, workspace)
+
+    for group in _levels(names):
+        if len(group) == 1:
+            staged[group[0]] = run(group[0])
+            continue
+        with ThreadPoolExecutor(max_workers=len(group)) as pool:
+            for t, result in zip(group, pool.map(run, group)):
+                staged[t] = result
     return staged
 
 
