@@ -16,22 +16,16 @@ from pyspark.sql import functions as F
 from lectern.plans.admission import OPEN_CONTRACT_MESSAGE, OVERDUE_MESSAGE, ADMITTED, admit_contracts, admit_enrollments
 from lectern.plans.loading import PARENTS, QUARANTINE, RULE, accepted_rows, rejected_rows, validate
 from lectern.session import new_workspace
-from lectern.sources import SPECS, read_stored, table_path
+from lectern.sources import SPECS, path_exists, read_stored, table_path
 
 OPEN_CONTRACT_RULE = "admission:open_contract"
 OVERDUE_RULE = "admission:overdue_tuition"
 RULE_MESSAGES = {OPEN_CONTRACT_RULE: OPEN_CONTRACT_MESSAGE, OVERDUE_RULE: OVERDUE_MESSAGE}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _stored(spark: SparkSession, store_root: str, name: str) -> DataFrame | None:
     path = table_path(store_root, name)
-    return read_stored(spark, store_root, name) if _exists(spark, path) else None
+    return read_stored(spark, store_root, name) if path_exists(spark, path) else None
 
 
 def check_batch(spark: SparkSession, store_root: str, table: str, batch: DataFrame) -> DataFrame:

@@ -17,6 +17,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table as it arrives: declared types, except form dates that are still text."""
     return spark.read.schema(SPECS[name].raw_schema).parquet(table_path(root, name))

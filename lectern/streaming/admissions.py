@@ -25,20 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lectern.plans.admission import ADMITTED, REASON, admit_contracts, admit_enrollments
 from lectern.plans.loading import RULE, accepted_rows, validate
-from lectern.sources import SPECS, table_path
+from lectern.sources import SPECS, path_exists, table_path
 
 BATCH = "_batch"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _earlier(spark: SparkSession, path: str, batch_id: int, columns: list[str]) -> DataFrame | None:
     """Rows written under ``path`` by micro-batches other than ``batch_id``."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).where(F.col(BATCH) != batch_id).select(*columns)
 
@@ -113,7 +107,7 @@ def payment_ingest_sink(store_root: str, installments: DataFrame) -> Callable[[D
         spark = batch.sparkSession
         stored = _earlier(spark, stored_path, batch_id, cols)
         refused = None
-        if _exists(spark, refused_path):
+        if path_exists(spark, refused_path):
             refused = spark.read.parquet(refused_path).where(F.col(BATCH) != batch_id)
         rows = _unseen(batch.select(*cols), [stored, None if refused is None else refused.select(*cols)], cols)
         earlier_valid = stored
