@@ -1,14 +1,18 @@
 """Admission rules and validation applied to records arriving as a stream.
 
-Each stream is a Structured Streaming query with a ``foreachBatch`` sink: the
-stored table is the state.  Every micro-batch
-
-1. drops rows already seen (exact repeats, and replays of whole batches);
-2. checks the rest against the rows stored by earlier micro-batches;
-3. writes accepted and refused rows under the micro-batch's id, replacing
+Each stream is a Structured Streaming query with a ``foreachBatch`` sink, and
+the stored table is the rule's state.  Before the sink, ``dropDuplicates``
+over all columns removes exact repeats across the whole stream; that state is
+sharded by row across executors and versioned with the checkpoint, so a
+repeat is recognised in time proportional to the micro-batch, not to the store.
+Every micro-batch then
+
+1. checks its rows against what earlier micro-batches stored (only the open
+   contracts, or only the batch's own payment ids, are read);
+2. writes accepted and refused rows under the micro-batch's id, replacing
    whatever an interrupted attempt of the same batch left there.
 
-Because step 3 overwrites by batch id and step 2 ignores the current batch's
+Because step 2 overwrites by batch id and step 1 ignores the current batch's
 own folder, a micro-batch delivered twice after a restart adds nothing, and the
 checkpoint lets the query resume where it stopped.  Rows arriving with equal
 arrival time must travel in the same micro-batch (a file source written in
@@ -37,16 +41,6 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, columns: list[str])
     return spark.read.parquet(path).where(F.col(BATCH) != batch_id).select(*columns)
 
 
-def _unseen(rows: DataFrame, seen: list[DataFrame | None], columns: list[str]) -> DataFrame:
-    """Rows equal (nulls equal) to no row of the ``seen`` frames."""
-    out = rows.distinct()
-    for s in seen:
-        if s is not None:
-            cond = [out[c].eqNullSafe(s[c]) for c in columns]
-            out = out.join(s.select(*columns), cond, "left_anti")
-    return out
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
@@ -60,11 +54,11 @@ def contract_admission_sink(store_root: str) -> Callable[[DataFrame, int], None]
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stored = _earlier(spark, stored_path, batch_id, cols)
-        refused_before = _earlier(spark, refused_path, batch_id, cols)
-        rows = _unseen(batch.select(*cols), [stored, refused_before], cols)
         if stored is None:
             stored = spark.createDataFrame([], SPECS["contracts"].schema)
-        tagged = admit_contracts(rows, stored).persist()
+        # Only open contracts can block; the filter reaches the Parquet scan.
+        stored_open = stored.where(F.col("ends_on").isNull())
+        tagged = admit_contracts(batch.select(*cols), stored_open).persist()
         _write_batch(tagged.where(F.col(ADMITTED)).select(*cols), stored_path, batch_id)
         _write_batch(tagged.where(~F.col(ADMITTED)).select(*cols, REASON), refused_path, batch_id)
         tagged.unpersist()
@@ -80,10 +74,7 @@ def enrollment_admission_sink(store_root: str, contracts: DataFrame,
     refused_path = table_path(f"{store_root}/_quarantine", "enrollments")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = [_earlier(spark, stored_path, batch_id, cols), _earlier(spark, refused_path, batch_id, cols)]
-        rows = _unseen(batch.select(*cols), seen, cols)
-        tagged = admit_enrollments(rows, contracts, installments).persist()
+        tagged = admit_enrollments(batch.select(*cols), contracts, installments).persist()
         _write_batch(tagged.where(F.col(ADMITTED)).select(*cols), stored_path, batch_id)
         _write_batch(tagged.where(~F.col(ADMITTED)).select(*cols, REASON), refused_path, batch_id)
         tagged.unpersist()
@@ -105,15 +96,16 @@ def payment_ingest_sink(store_root: str, installments: DataFrame) -> Callable[[D
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = _earlier(spark, stored_path, batch_id, cols)
-        refused = None
+        rows = batch.select(*cols)
+        # Earlier rows matter only when they share a payment id with this batch.
+        ids = rows.select("payment_id").where(F.col("payment_id").isNotNull()).distinct()
+        earlier_valid = _earlier(spark, stored_path, batch_id, cols)
         if path_exists(spark, refused_path):
-            refused = spark.read.parquet(refused_path).where(F.col(BATCH) != batch_id)
-        rows = _unseen(batch.select(*cols), [stored, None if refused is None else refused.select(*cols)], cols)
-        earlier_valid = stored
-        if refused is not None:
-            dup = refused.where(F.col(RULE).startswith("duplicate:")).select(*cols)
+            dup = (spark.read.parquet(refused_path).where(F.col(BATCH) != batch_id)
+                   .where(F.col(RULE).startswith("duplicate:")).select(*cols))
             earlier_valid = dup if earlier_valid is None else earlier_valid.unionByName(dup)
+        if earlier_valid is not None:
+            earlier_valid = earlier_valid.join(ids, "payment_id", "left_semi")
         tagged = validate(rows, spec, {"installments": installments}, earlier_valid).persist()
         _write_batch(accepted_rows(tagged, spec), stored_path, batch_id)
         _write_batch(tagged.where(F.col(RULE).isNotNull()), refused_path, batch_id)
@@ -123,8 +115,14 @@ def payment_ingest_sink(store_root: str, installments: DataFrame) -> Callable[[D
 
 
 def run_stream(source: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-               available_now: bool = True) -> StreamingQuery:
-    """Start a ``foreachBatch`` query over ``source`` with its checkpoint folder."""
+               available_now: bool = True, table: str | None = None) -> StreamingQuery:
+    """Start a ``foreachBatch`` query over ``source`` with its checkpoint folder.
+
+    With ``table``, exact repeats of that table's rows are dropped across the
+    whole stream (streaming de-duplication state) before the handler sees them.
+    """
+    if table is not None:
+        source = source.dropDuplicates(SPECS[table].column_names)
     writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -39,7 +39,8 @@ def contracts(spark, odd_root):
 def test_contract_stream_equals_one_batch(spark, contracts, tmp_path, chunks):
     _write_source(contracts, str(tmp_path / "src"), chunks)
     q = admissions.run_stream(_stream(spark, str(tmp_path / "src"), "contracts"),
-                              admissions.contract_admission_sink(str(tmp_path / "store")), str(tmp_path / "ck"))
+                              admissions.contract_admission_sink(str(tmp_path / "store")), str(tmp_path / "ck"),
+                              table="contracts")
     q.awaitTermination()
     got = admissions.read_admitted(spark, str(tmp_path / "store"), "contracts")
     empty = spark.createDataFrame([], SPECS["contracts"].schema)
@@ -64,12 +65,14 @@ def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, contracts, tmp
     store, ck = str(tmp_path / "store"), str(tmp_path / "ck")
     source = spark.readStream.schema(SPECS["contracts"].raw_schema).option("maxFilesPerTrigger", 1).parquet(src)
     # First run: stop after two micro-batches.
-    q = (source.writeStream.foreachBatch(admissions.contract_admission_sink(store))
+    q = (source.dropDuplicates(SPECS["contracts"].column_names).writeStream
+         .foreachBatch(admissions.contract_admission_sink(store))
          .option("checkpointLocation", ck).trigger(processingTime="0 seconds").start())
     while len(q.recentProgress) < 2:
         q.awaitTermination(0.5)
     q.stop()
-    q = admissions.run_stream(_stream(spark, src, "contracts"), admissions.contract_admission_sink(store), ck)
+    q = admissions.run_stream(_stream(spark, src, "contracts"), admissions.contract_admission_sink(store), ck,
+                              table="contracts")
     q.awaitTermination()
     got = admissions.read_admitted(spark, store, "contracts")
     empty = spark.createDataFrame([], SPECS["contracts"].schema)
@@ -81,7 +84,8 @@ def test_enrollment_stream_equals_one_batch(spark, odd_root, tmp_path):
     c, i = read_raw(spark, odd_root, "contracts"), read_raw(spark, odd_root, "installments")
     _write_source(enr, str(tmp_path / "src"), 3)
     q = admissions.run_stream(_stream(spark, str(tmp_path / "src"), "enrollments"),
-                              admissions.enrollment_admission_sink(str(tmp_path / "store"), c, i), str(tmp_path / "ck"))
+                              admissions.enrollment_admission_sink(str(tmp_path / "store"), c, i), str(tmp_path / "ck"),
+                              table="enrollments")
     q.awaitTermination()
     got = admissions.read_admitted(spark, str(tmp_path / "store"), "enrollments")
     want = admission.admit_enrollments(enr, c, i).where("admitted").select(*SPECS["enrollments"].column_names)
@@ -95,7 +99,8 @@ def test_payment_stream_equals_the_payments_load(spark, odd_root, tmp_path):
     pay = read_raw(spark, odd_root, "payments")
     _write_source(pay, str(tmp_path / "src"), 4)
     q = admissions.run_stream(_stream(spark, str(tmp_path / "src"), "payments"),
-                              admissions.payment_ingest_sink(str(tmp_path / "store"), inst), str(tmp_path / "ck"))
+                              admissions.payment_ingest_sink(str(tmp_path / "store"), inst), str(tmp_path / "ck"),
+                              table="payments")
     q.awaitTermination()
     got = admissions.read_admitted(spark, str(tmp_path / "store"), "payments")
     want = loading.accepted_rows(loading.validate(pay, SPECS["payments"], {"installments": inst}), SPECS["payments"])
