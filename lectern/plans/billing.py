@@ -65,7 +65,7 @@ def monthly_billing_summary(installments: DataFrame) -> DataFrame:
     label = label_of("status", PAYMENT_STATUS)
     return (inst.groupBy(month_start("period").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_installments"),
-                 F.coalesce(F.sum("amount"), _zero_money()).cast("decimal(20,2)").alias("amount_billed"),
+                 F.sum("amount").cast("decimal(20,2)").alias("amount_billed"),
                  F.count_if(label == F.lit(PAID)).alias("n_paid"),
                  F.count_if(label == F.lit(OVERDUE)).alias("n_overdue"),
                  F.count_if(label == F.lit(PENDING)).alias("n_pending"),
@@ -102,8 +102,8 @@ def student_balances(contracts: DataFrame, installments: DataFrame, payments: Da
     paid = _paid_per_installment(payments).select("installment_id", "total_paid")
     # Installments are summed per student before the (already aggregated) payments join in.
     per_inst = inst.join(owner, "contract_id")
-    billed = per_inst.groupBy("student_id").agg(
-        F.coalesce(F.sum("amount"), _zero_money()).cast("decimal(20,2)").alias("total_billed"))
+    # A plain sum: null when none of the student's installments has an amount.
+    billed = per_inst.groupBy("student_id").agg(F.sum("amount").cast("decimal(20,2)").alias("total_billed"))
     inst_ids = per_inst.select("student_id", "installment_id").distinct()
     received = (inst_ids.join(paid, "installment_id")
                 .groupBy("student_id").agg(F.sum("total_paid").alias("total_paid")))

@@ -1,6 +1,6 @@
 WITH i AS (SELECT DISTINCT * FROM installments WHERE period IS NOT NULL)
 SELECT date_trunc('month', period)::DATE AS month, count(*) AS n_installments,
-       coalesce(sum(amount), 0)::DECIMAL(20,2) AS amount_billed,
+       sum(amount)::DECIMAL(20,2) AS amount_billed,
        count(*) FILTER (WHERE lower(strip_accents(rtrim(status))) = 'pago') AS n_paid,
        count(*) FILTER (WHERE lower(strip_accents(rtrim(status))) = 'atrasado') AS n_overdue,
        count(*) FILTER (WHERE lower(strip_accents(rtrim(status))) = 'pendente') AS n_pending,
