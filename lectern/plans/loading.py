@@ -249,17 +249,16 @@ def stage_tables(spark: SparkSession, raw_root: str, names: list[str], workspace
 
 
 def load_table(spark: SparkSession, raw_root: str, name: str, store_root: str | None = None) -> DataFrame:
-    """Validate ``name`` (and the parents it is checked against) and store the accepted rows.
+    """Validate ``name`` against its parents' accepted rows and store its accepted rows.
 
     Returns the stored table as written.  ``store_root`` defaults to a fresh
     folder under the session's shared checkpoint root.
     """
     workspace = new_workspace(spark, f"load-{name}")
     store_root = store_root or f"{workspace}/store"
+    # Parents are validated (their accepted rows are needed) but only ``name`` is stored.
     staged = stage_tables(spark, raw_root, _ancestors(name), workspace)
-    for t in LOAD_ORDER:
-        if t in staged:
-            publish(staged[t], store_root)
+    publish(staged[name], store_root)
     return read_stored(spark, store_root, name)
 
 
