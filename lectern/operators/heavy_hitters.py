@@ -19,29 +19,28 @@ from pyspark.sql import functions as F
 
 def _summarize(k: int, col: str):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
+        counts = pd.Series(dtype="int64")
         n = 0
         for pdf in batches:
             values = pdf[col].dropna()
             n += len(values)
-            # Exact counts of the batch, then merge into the running summary.
-            for v, c in values.value_counts(sort=False).items():
-                counts[v] = counts.get(v, 0) + int(c)
+            # Exact counts of the Arrow batch, added to the running summary.
+            counts = counts.add(values.value_counts(sort=False), fill_value=0).astype("int64")
             if len(counts) > k:
                 counts = _trim(counts, k)
-        out = pd.DataFrame({"value": pd.Series(list(counts.keys()), dtype="int64"),
-                            "count": pd.Series(list(counts.values()), dtype="int64")})
+        out = pd.DataFrame({"value": pd.array(counts.index, dtype="Int64"),
+                            "count": counts.to_numpy(dtype="int64")})
         # One extra row carries the partition's row count (value null).
-        total = pd.DataFrame({"value": pd.Series([None], dtype="Int64"), "count": pd.Series([n], dtype="int64")})
-        yield pd.concat([out.astype({"value": "Int64"}), total], ignore_index=True)
+        total = pd.DataFrame({"value": pd.array([None], dtype="Int64"), "count": [n]})
+        yield pd.concat([out, total], ignore_index=True)
     return summarize
 
 
-def _trim(counts: dict, k: int) -> dict:
+def _trim(counts: pd.Series, k: int) -> pd.Series:
     """Misra-Gries reduction: subtract the (k+1)-th largest count and keep what stays positive."""
-    values = np.fromiter(counts.values(), dtype=np.int64)
-    cut = np.partition(values, len(values) - (k + 1))[len(values) - (k + 1)]
-    return {v: c - cut for v, c in counts.items() if c > cut}
+    cut = np.partition(counts.to_numpy(), len(counts) - (k + 1))[len(counts) - (k + 1)]
+    kept = counts[counts > cut]
+    return kept - cut
 
 
 def heavy_hitters(df: DataFrame, col: str, support: float, error: float) -> DataFrame:
