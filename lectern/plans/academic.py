@@ -93,6 +93,29 @@ def enrollment_counts_by_term_status(enrollments: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n")))
 
 
+def course_term_enrollment(enrollments: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Per course and academic half-year: distinct students, enrollments and cancelled share.
+
+    Enrollments are placed in the course of their subject (unknown subjects drop
+    out); repeated rows count once.  Students are counted once per course and
+    term however many of its subjects they take: distinct (course, term,
+    student) triples are formed first, so the aggregate stays map-side combined.
+    """
+    e = (enrollments.distinct().where(F.col("enrolled_on").isNotNull())
+         .join(subjects.select("subject_id", "course_id"), "subject_id")
+         .withColumn("year", F.year("enrolled_on"))
+         .withColumn("half", F.when(F.month("enrolled_on") <= 6, F.lit(1)).otherwise(F.lit(2))))
+    keys = ["course_id", "year", "half"]
+    rows = e.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_enrollments"),
+        F.count_if(F.coalesce(ci_equals("status", "cancelada"), F.lit(False))).alias("n_cancelled"))
+    students = (e.where(F.col("student_id").isNotNull()).select(*keys, "student_id").distinct()
+                .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_students")))
+    return (rows.join(students, keys, "left")
+            .select(*keys, F.coalesce(F.col("n_students"), F.lit(0)).cast("bigint").alias("n_students"),
+                    "n_enrollments", (F.col("n_cancelled") / F.col("n_enrollments")).alias("cancelled_share")))
+
+
 def teacher_workload(assignments: DataFrame) -> DataFrame:
     """Per teacher: distinct subjects, total assigned hours and lead roles."""
     a = assignments.distinct().where(F.col("teacher_id").isNotNull())
@@ -150,6 +173,10 @@ def enrollment_counts_by_term_status_job(spark: SparkSession, root: str) -> Data
     return enrollment_counts_by_term_status(read_raw(spark, root, "enrollments"))
 
 
+def course_term_enrollment_job(spark: SparkSession, root: str) -> DataFrame:
+    return course_term_enrollment(read_raw(spark, root, "enrollments"), read_raw(spark, root, "subjects"))
+
+
 def teacher_workload_job(spark: SparkSession, root: str) -> DataFrame:
     return teacher_workload(read_raw(spark, root, "assignments"))
 
