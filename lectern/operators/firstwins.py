@@ -47,15 +47,17 @@ def sole_earliest(rows: DataFrame, key: dict[str, Column], order: list[Column] |
 
 
 def mark_sole_earliest(rows: DataFrame, key: dict[str, Column], order: list[Column] | None,
-                       flag: str) -> DataFrame:
+                       flag: str, pool: DataFrame | None = None) -> DataFrame:
     """Add boolean column ``flag``: true when the row is the sole earliest of its key group.
 
     ``key`` maps temporary names to key expressions (collated text allowed);
-    ``order`` is the arrival order, ascending.  Rows with a null key part
+    ``order`` is the arrival order, ascending.  Key groups are formed over
+    ``pool`` (default: ``rows`` itself), which may hold rows that arrived
+    before ``rows``, such as rows already stored.  Rows with a null key part
     always pass: a null is never a duplicate.
     """
     knames = list(key)
-    winners = sole_earliest(rows, key, order).withColumn(flag, F.lit(True))
+    winners = sole_earliest(rows if pool is None else pool, key, order).withColumn(flag, F.lit(True))
     on = knames if order is None else knames + [ARRIVAL]
     keyed = rows.withColumns(key)
     if order is not None:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions import ci, iso_date, label_of, text_length, utc_timestamp
-from lectern.operators.firstwins import ARRIVAL, sole_earliest
+from lectern.operators.firstwins import mark_sole_earliest
 from lectern.session import new_workspace
 from lectern.sources import LOAD_ORDER, SPECS, TableSpec, read_raw, read_stored, table_path
 from lectern.sources.schema import LOAD_TIME
@@ -129,16 +129,7 @@ def validate(batch: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] |
     flags = []
     for key in spec.unique_keys:
         flag = f"_ok_{key.name}"
-        kexpr = _unique_key_exprs(spec, key)
-        winners = sole_earliest(pool, kexpr, order).withColumn(flag, F.lit(True))
-        on = list(kexpr) if order is None else list(kexpr) + [ARRIVAL]
-        keyed = checked.withColumns(kexpr)
-        if order is not None:
-            keyed = keyed.withColumn(ARRIVAL, F.struct(*order))
-        present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in kexpr])
-        checked = (keyed.join(winners, on, "left")
-                   .withColumn(flag, F.coalesce(F.col(flag), ~present))
-                   .drop(*on))
+        checked = mark_sole_earliest(checked, _unique_key_exprs(spec, key), order, flag, pool=pool)
         flags.append((key.name, flag))
     dup_rule = _first_rule([(f"duplicate:{name}", ~F.col(flag)) for name, flag in flags])
     checked = checked.withColumn(RULE, dup_rule).select(*spec.column_names, RULE)
