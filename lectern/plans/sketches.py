@@ -55,6 +55,26 @@ def approx_top_subjects(enrollments: DataFrame, support: float = HEAVY_SUPPORT,
         F.col("value").alias("subject_id"), "n_est")
 
 
+def approx_students_per_teacher(assignments: DataFrame, enrollments: DataFrame,
+                                lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct students enrolled in the subjects each teacher is assigned to.
+
+    One HLL sketch per subject is built from enrollments, then each teacher's
+    subjects' sketches are merged.  A subject taught by many teachers (the
+    common-core seminar) hands each of them one small sketch instead of all of
+    its enrollment rows, so nothing is paired row by row.
+    """
+    per_subject = (enrollments.where(F.col("subject_id").isNotNull() & F.col("student_id").isNotNull())
+                   .groupBy("subject_id").agg(F.hll_sketch_agg(F.col("student_id"), lg_k).alias("_sketch")))
+    links = (assignments.where(F.col("teacher_id").isNotNull() & F.col("subject_id").isNotNull())
+             .select("teacher_id", "subject_id").distinct())
+    merged = (links.join(per_subject, "subject_id", "left")
+              .groupBy("teacher_id")
+              .agg(F.count(F.lit(1)).alias("n_subjects"), F.hll_union_agg("_sketch").alias("_u")))
+    return merged.select("teacher_id", "n_subjects",
+                         F.coalesce(F.hll_sketch_estimate("_u"), F.lit(0)).cast("double").alias("n_students_est"))
+
+
 def approx_distinct_students_per_subject_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_students_per_subject(read_raw(spark, root, "enrollments"))
 
@@ -65,3 +85,7 @@ def approx_grade_quantiles_by_course_job(spark: SparkSession, root: str) -> Data
 
 def approx_top_subjects_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_top_subjects(read_raw(spark, root, "enrollments"))
+
+
+def approx_students_per_teacher_job(spark: SparkSession, root: str) -> DataFrame:
+    return approx_students_per_teacher(read_raw(spark, root, "assignments"), read_raw(spark, root, "enrollments"))

@@ -217,3 +217,18 @@ def test_misra_gries_undercount_bound_with_few_counters(spark):
             assert 0 <= exact[r["value"]] - r["n"] <= len(vals) / (k + 1)
     found = {r["value"] for r in summary}
     assert {1, 2} <= found
+
+
+def test_students_per_teacher_within_five_percent(spark, odd_root):
+    a = spark.read.parquet(f"{odd_root}/assignments.parquet")
+    e = spark.read.parquet(f"{odd_root}/enrollments.parquet")
+    links = a.where("teacher_id IS NOT NULL AND subject_id IS NOT NULL").select("teacher_id", "subject_id").distinct()
+    exact = {r[0]: (r[1], r[2]) for r in links.join(e.where("student_id IS NOT NULL").select("subject_id", "student_id"),
+                                                    "subject_id", "left")
+             .groupBy("teacher_id").agg(F.count_distinct("subject_id"), F.count_distinct("student_id")).collect()}
+    got = sketches.approx_students_per_teacher(a, e).collect()
+    assert {r["teacher_id"] for r in got} == set(exact)
+    for r in got:
+        n_subjects, n_students = exact[r["teacher_id"]]
+        assert r["n_subjects"] == n_subjects
+        assert abs(r["n_students_est"] - n_students) <= 0.05 * n_students
