@@ -204,7 +204,7 @@ def _ancestors(name: str) -> list[str]:
     return [t for t in LOAD_ORDER if t in need]
 
 
-def _levels(names: list[str]) -> list[list[str]]:
+def dependency_levels(names: list[str]) -> list[list[str]]:
     """Tables grouped by depth in the foreign-key graph: each group needs only earlier groups."""
     depth: dict[str, int] = {}
     for t in LOAD_ORDER:
@@ -229,7 +229,7 @@ def stage_tables(spark: SparkSession, raw_root: str, names: list[str], workspace
         parents = {p: staged[p].accepted() for p in PARENTS[t]}
         return stage(spark, t, read_raw(spark, raw_root, t), parents, workspace)
 
-    for group in _levels(names):
+    for group in dependency_levels(names):
         if len(group) == 1:
             staged[group[0]] = run(group[0])
             continue
