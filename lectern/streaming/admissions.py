@@ -7,8 +7,9 @@ sharded by row across executors and versioned with the checkpoint, so a
 repeat is recognised in time proportional to the micro-batch, not to the store.
 Every micro-batch then
 
-1. checks its rows against what earlier micro-batches stored (only the open
-   contracts, or only the batch's own payment ids, are read);
+1. checks its rows against what earlier micro-batches stored (only the
+   students holding an open contract, or only the batch's own payment ids,
+   are read);
 2. writes accepted and refused rows under the micro-batch's id, replacing
    whatever an interrupted attempt of the same batch left there.
 
@@ -50,17 +51,22 @@ def contract_admission_sink(store_root: str) -> Callable[[DataFrame, int], None]
     cols = SPECS["contracts"].column_names
     stored_path = table_path(store_root, "contracts")
     refused_path = table_path(f"{store_root}/_quarantine", "contracts")
+    # Students holding an admitted open contract, one small table per micro-batch:
+    # the rule reads this instead of every stored contract.
+    open_path = table_path(store_root, "_open_students")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = _earlier(spark, stored_path, batch_id, cols)
-        if stored is None:
-            stored = spark.createDataFrame([], SPECS["contracts"].schema)
-        # Only open contracts can block; the filter reaches the Parquet scan.
-        stored_open = stored.where(F.col("ends_on").isNull())
+        stored_open = _earlier(spark, open_path, batch_id, ["student_id"])
+        if stored_open is None:
+            stored_open = spark.createDataFrame([], "student_id bigint")
+        stored_open = stored_open.withColumn("ends_on", F.lit(None).cast("date"))
         tagged = admit_contracts(batch.select(*cols), stored_open).persist()
-        _write_batch(tagged.where(F.col(ADMITTED)).select(*cols), stored_path, batch_id)
+        admitted = tagged.where(F.col(ADMITTED))
+        _write_batch(admitted.select(*cols), stored_path, batch_id)
         _write_batch(tagged.where(~F.col(ADMITTED)).select(*cols, REASON), refused_path, batch_id)
+        _write_batch(admitted.where(F.col("ends_on").isNull() & F.col("student_id").isNotNull())
+                     .select("student_id").distinct(), open_path, batch_id)
         tagged.unpersist()
 
     return handle
