@@ -85,7 +85,7 @@ def keep_largest(rows: DataFrame, key: str, share: float) -> DataFrame:
     return rows.where(~between).withColumn("kept", F.col(key) > high).unionByName(ranked)
 
 
-def select_by_quality(docs: DataFrame, labels: DataFrame, share: float | None = None, keep_good: float = 0.995,
+def select_by_quality(docs: DataFrame, labels: DataFrame, share: float | None = None, keep_good: float = 0.99,
                       labelled: int = LABELLED, seed: int = 17) -> DataFrame:
     """Draw the documents that read most like those labelled as good.
 
@@ -118,9 +118,9 @@ def select_by_quality(docs: DataFrame, labels: DataFrame, share: float | None =
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / (1 << 52)
     weighed = (docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, n_features long, log_weight double")
                .withColumn("sort_key", F.col("log_weight") - F.log(-F.log(uniform))).checkpoint())
-    if share is None:
+    if share is None:  # texts without n-grams say nothing about where good ones end
         examples = _id_table(docs.sparkSession, held_out or good)
-        least = weighed.join(examples, "doc_id").agg(F.percentile_approx("log_weight", F.lit(1 - keep_good), F.lit(10_000))).first()[0]
+        least = weighed.where("n_features > 0").join(examples, "doc_id").agg(F.percentile_approx("log_weight", F.lit(1 - keep_good), F.lit(10_000))).first()[0]
         share = 1.0 if least is None else weighed.agg(F.avg((F.col("log_weight") >= least).cast("double"))).first()[0] or 0.0
     return keep_largest(weighed, "sort_key", share)
 
