@@ -14,6 +14,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
+from lectern.session import new_workspace
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -25,6 +27,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a new Parquet table in the shared checkpoint folder: compact, and cuts the lineage."""
+    path = new_workspace(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def hash_words(words: list[bytes]) -> np.ndarray:
     """One well-mixed 64-bit hash per word, the same on every machine."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
