@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm.words import binary_values, hash_phrases, hash_words, read_table, slices
+from lectern.llm.words import binary_values, hash_phrases, hash_words, plain_words, read_table, slices
 
 K1, B = 1.2, 0.75
 #: Items in one index, and blocks of items that have upper bounds of their own, at most.
@@ -28,14 +28,6 @@ INDEX_ITEMS, BLOCKS = 20_000, 64
 ANSWER_WORDS, PHRASE_WORDS, LEAST_WORDS = 8, 3, 5
 RESULT = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
-_PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-_TO_SPACE = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
-
-
-def plain_words(text: bytes | None) -> list[bytes]:
-    """Words without ASCII punctuation, A to Z in lower case."""
-    return (text or b"").lower().translate(_TO_SPACE).split()
-
 
 def build_index(items: list[tuple[int, str | None]]) -> dict | None:
     """Impacts, upper bounds and phrases of the items, as plain arrays; None without usable items."""
