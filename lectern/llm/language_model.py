@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lectern.llm.words import binary_values, hash_words, mix, read_table, slices, stored
 
-CHUNK_TOKENS = PART_TOKENS = 2_000_000
+CHUNK_TOKENS, PART_TOKENS = 1_000_000, 2_000_000
 #: Hash bytes kept per word and per pair.  A part of the hash range implies the rest.
 WORD_BYTES, PAIR_BYTES = 8, 6
 #: Context frequencies by powers of two; half-powers of two of the two estimates.
