@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lectern.llm.words import WORD, read_table
 
 BLOCK_WORDS = 16
-SHARD_WORDS = 4_000_000
+SHARD_WORDS, SHARD_ROWS = 500_000, 2_000
 
 
 def word_count(text: Column) -> Column:
@@ -82,7 +82,7 @@ def source_targets(sources: DataFrame, max_repeats: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3,
-                block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, shard_rows: int = 100_000,
+                block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, shard_rows: int = SHARD_ROWS,
                 seed: int = 17) -> DataFrame:
     """How many words of each document go into a mix of the same total size.
 
