@@ -26,9 +26,8 @@ from lectern.session import new_workspace
 from lectern.sources import read_raw, table_path
 from lectern.sources.schema import OVERDUE
 
-OPEN_CONTRACT_MESSAGE = ("Student already holds an open contract. "
-                         "Close the current contract before creating a new one.")
-OVERDUE_MESSAGE = "Student has overdue tuition. Settle the payments before enrolling."
+OPEN_CONTRACT_MESSAGE = "rule open_contract: a contract of this student has no end date"
+OVERDUE_MESSAGE = "rule overdue_tuition: an installment of this student is marked overdue"
 REASON = "reason"
 ADMITTED = "admitted"
 

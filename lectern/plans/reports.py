@@ -50,9 +50,10 @@ def _report_cards(students, people, enrollments, subjects, courses, grades,
     catalog = (subjects.select("subject_id", "subject_name", "course_id")
                .join(courses.select("course_id", "course_name"), "course_id"))
     gr = grades.select("student_id", "subject_id", "absences", "final_grade")
-    return (en.join(gr, ["student_id", "subject_id"])
-              .join(who, "student_id")
-              .join(catalog, "subject_id")
+    # A name leaves few students, so their enrollments are found before any grade is read in.
+    graded = (who.join(en, "student_id").join(gr, ["student_id", "subject_id"]) if name is not None
+              else en.join(gr, ["student_id", "subject_id"]).join(who, "student_id"))
+    return (graded.join(catalog, "subject_id")
               .withColumn("outcome", outcome("final_grade", "absences")))
 
 
@@ -82,12 +83,16 @@ def unpaid_installments(installments, contracts, students, people) -> DataFrame:
 
 
 def enrollment_report(enrollments, students, people, subjects) -> DataFrame:
-    """All enrollments with student and subject names, sorted by student name."""
+    """All enrollments with student and subject names, sorted by student name.
+
+    Here and below, ids break ties, so that a common name or date can be split over
+    several sort partitions.
+    """
     sb = subjects.select("subject_id", "subject_name")
     return (enrollments.select("student_id", "subject_id", "enrolled_on")
             .join(_student_names(students, people), "student_id").join(sb, "subject_id")
             .select("student_name", "subject_name", "enrolled_on")
-            .orderBy(ci("student_name")))
+            .orderBy(ci("student_name"), "student_id", "subject_id"))
 
 
 def grade_report(grades, students, people, subjects) -> DataFrame:
@@ -97,7 +102,7 @@ def grade_report(grades, students, people, subjects) -> DataFrame:
             .join(_student_names(students, people), "student_id").join(sb, "subject_id")
             .select("student_name", "subject_name", "final_grade", "absences",
                     outcome("final_grade", "absences").alias("outcome"))
-            .orderBy(ci("student_name"), ci("subject_name")))
+            .orderBy(ci("student_name"), ci("subject_name"), "student_id", "subject_id"))
 
 
 def billing_ledger(installments, contracts, students, people, payments) -> DataFrame:
@@ -111,7 +116,7 @@ def billing_ledger(installments, contracts, students, people, payments) -> DataF
     return (_debtors(inst, contracts, students, people)
             .join(pay, "installment_id", "left")
             .select("student_name", "amount", "due_on", "status", "paid_on", "amount_paid")
-            .orderBy("due_on"))
+            .orderBy("due_on", "installment_id"))
 
 
 def teacher_allocation(assignments, teachers, people, subjects) -> DataFrame:
@@ -122,7 +127,7 @@ def teacher_allocation(assignments, teachers, people, subjects) -> DataFrame:
     return (assignments.select("teacher_id", "subject_id", "hours", "assigned_on", "kind")
             .join(t, "teacher_id").join(p, "person_id").join(sb, "subject_id")
             .select("teacher_name", "subject_name", "hours", "assigned_on", "kind")
-            .orderBy(ci("teacher_name")))
+            .orderBy(ci("teacher_name"), "teacher_id", "subject_id"))
 
 
 def dual_role_people(people, students, teachers) -> DataFrame:

@@ -7,8 +7,7 @@
   well inside a 5% error budget;
 - grade quartiles per course: Greenwald-Khanna summaries
   (``percentile_approx``) whose rank error is 1/accuracy of the group size;
-- heavy-hitter subjects: mergeable Misra-Gries summaries in one pass
-  (``operators.heavy_hitters``).
+- heavy-hitter subjects: a frequent-items sketch (``approx_top_k``) in one pass.
 
 All three keep a bounded summary per group, so the common-core subject that
 holds a tenth of enrollments costs the same memory as any other.
@@ -19,13 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.operators.heavy_hitters import heavy_hitters
 from lectern.sources import read_raw
 
 DISTINCT_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 HEAVY_SUPPORT = 0.01
 HEAVY_ERROR = 0.005
+#: Values that the frequent-items sketch tracks; counts are off by at most 3.5 / TRACKED of all rows.
+TRACKED = 8192
 
 
 def approx_distinct_students_per_subject(enrollments: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
@@ -51,8 +51,12 @@ def approx_grade_quantiles_by_course(grades: DataFrame, subjects: DataFrame,
 def approx_top_subjects(enrollments: DataFrame, support: float = HEAVY_SUPPORT,
                         error: float = HEAVY_ERROR) -> DataFrame:
     """Subjects holding at least ``support`` of all enrollment rows, counts within ``error`` of N."""
-    return heavy_hitters(enrollments, "subject_id", support, error).select(
-        F.col("value").alias("subject_id"), "n_est")
+    rows = enrollments.where(F.col("subject_id").isNotNull())
+    most = int(1 / (support - error)) + 1
+    found = rows.agg(F.expr(f"approx_top_k(subject_id, {most}, {TRACKED})").alias("top"), F.count("*").alias("n"))
+    return (found.select("n", F.explode("top").alias("top"))
+            .where(F.col("top.count") >= (support - error / 2) * F.col("n"))
+            .select(F.col("top.item").alias("subject_id"), F.col("top.count").cast("double").alias("n_est")))
 
 
 def approx_students_per_teacher(assignments: DataFrame, enrollments: DataFrame,

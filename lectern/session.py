@@ -7,13 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every lectern job relies on: UTC timestamps (load times and cutoffs are
-# UTC instants) and adaptive execution, which coalesces small shuffles and splits
-# skewed join partitions (one subject holds about a tenth of all enrollments).
+# UTC instants), adaptive execution, which coalesces small shuffles and splits
+# skewed join partitions (one subject holds about a tenth of all enrollments), and
+# a state store on disk, because streams remember every distinct row.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

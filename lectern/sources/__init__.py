@@ -2,8 +2,8 @@
 
 from lectern.sources.schema import LOAD_ORDER, SPECS, TableSpec, spec
 from lectern.sources.tables import (
-    conform, path_exists, read_raw, read_stored, read_tables, table_path, write_table,
+    path_exists, read_raw, read_stored, read_tables, table_path, write_table,
 )
 
-__all__ = ["LOAD_ORDER", "SPECS", "TableSpec", "spec", "conform", "read_raw", "read_stored",
+__all__ = ["LOAD_ORDER", "SPECS", "TableSpec", "spec", "read_raw", "read_stored",
            "read_tables", "table_path", "write_table", "path_exists"]

@@ -9,9 +9,8 @@ pushed-down filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lectern.sources.schema import SPECS, TableSpec
+from lectern.sources.schema import SPECS
 
 
 def table_path(root: str, name: str) -> str:
@@ -45,14 +44,3 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") ->
     path = table_path(root, name)
     df.write.mode(mode).parquet(path)
     return path
-
-
-def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Columns of ``df`` in the spec's order and declared types (missing ones as null)."""
-    cols = []
-    for name, dtype in spec.columns:
-        if name in df.columns:
-            cols.append(F.col(name).cast(dtype).alias(name))
-        else:
-            cols.append(F.lit(None).cast(dtype).alias(name))
-    return df.select(*cols)

@@ -1,35 +1,29 @@
 """Running daily totals of payments received, kept up to date over the payments stream.
 
-A stateful Structured Streaming aggregation: exact repeats are dropped with
-``dropDuplicates`` under a watermark on the load time (the stream arrives in
-load-time order, so a replay is either still in the de-duplication state or
-older than the watermark), and the totals per payment day live in the state
-store.  Late payments count in their own payment day however late they load,
-because the day is a grouping key, not the event time.  The state is bounded
-by the number of days plus one watermark's worth of rows, and restarting from
-the checkpoint neither loses nor double-counts a payment.
+A stateful Structured Streaming aggregation.  Exact repeats are dropped by
+de-duplication state that covers the whole stream, because a replay may arrive
+months after its original, and so may a payment that was never seen: neither may
+be told from the other by its load time.  That state keeps an entry per distinct
+payment; the recommended session settings hold it on the executors' disks.  The
+totals are grouped by payment day, so a late payment counts in its own day, and
+restarting from the checkpoint neither loses nor double-counts one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lectern.sources import SPECS
 
-# How far behind the newest load time a replayed copy may still arrive and be
-# recognised from state; older copies fall behind the watermark and are dropped.
-DEFAULT_REPLAY_WINDOW = "30 days"
+BATCH = "_batch"
 
 
-def daily_payment_totals(stream: DataFrame, replay_window: str = DEFAULT_REPLAY_WINDOW) -> DataFrame:
+def daily_payment_totals(stream: DataFrame) -> DataFrame:
     """Streaming (paid_on, n_payments, total_paid) over distinct payment rows."""
     cols = SPECS["payments"].column_names
-    distinct = (stream.select(*cols)
-                .withWatermark("created_at", replay_window)
-                .dropDuplicates(cols))
-    return (distinct.where(F.col("paid_on").isNotNull())
+    return (stream.select(*cols).dropDuplicates(cols).where(F.col("paid_on").isNotNull())
             .groupBy("paid_on")
             .agg(F.count(F.lit(1)).alias("n_payments"),
                  F.coalesce(F.sum("amount_paid"), F.lit(0).cast("decimal(20,2)"))
@@ -37,11 +31,20 @@ def daily_payment_totals(stream: DataFrame, replay_window: str = DEFAULT_REPLAY_
 
 
 def write_daily_totals(totals: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the whole totals table at ``path`` current after every micro-batch."""
+    """Write the whole totals table after every micro-batch, under the micro-batch's id.
+
+    Earlier tables stay, so a reader always finds a complete one (``read_daily_totals``).
+    """
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(replace)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The totals after the latest finished micro-batch."""
+    tables = spark.read.parquet(path)
+    return tables.where(F.col(BATCH) == tables.agg(F.max(BATCH)).first()[0]).drop(BATCH)

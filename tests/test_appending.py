@@ -10,12 +10,13 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lectern.plans import appending
 from lectern.sources import SPECS, read_stored, table_path
 
 T0 = dt.datetime(2025, 1, 1)
-FEE = Decimal("850.00")
+FEE = Decimal("612.40")
 D = dt.date(2025, 2, 1)
 
 
@@ -23,10 +24,10 @@ D = dt.date(2025, 2, 1)
 def store(spark, tmp_path):
     root = str(tmp_path / "store")
     tables = {
-        "people": [(1, "Ana Souza", D, "11122233344", "ana@example.org", None, None, T0)],
-        "students": [(10, 1, "RA0001", "ativo", D, T0)],
-        "courses": [(1, "Sistemas", 5, T0)],
-        "subjects": [(5, "Banco de Dados", 80, 1)],
+        "people": [(1, "Ilda Prates", D, "11122233344", "ana@example.org", None, None, T0)],
+        "students": [(10, 1, "M-77-031", "ativo", D, T0)],
+        "courses": [(1, "Oceanografia", 9, T0)],
+        "subjects": [(5, "Ondas e Marés", 66, 1)],
         "contracts": [(100, 10, D, None, FEE, T0)],
         "installments": [(1000, 100, D, D, FEE, "atrasado")],
     }
@@ -79,3 +80,23 @@ def test_enrollment_append_applies_the_overdue_rule_and_labels(spark, store):
     got = read_stored(spark, store, "enrollments").collect()
     assert [(r["student_id"], r["status"]) for r in got] == [(10, "ativa")]
     assert read_stored(spark, store, "enrollments").where(F.col("created_at").isNull()).count() == 0
+
+
+def test_rows_of_an_unstored_parent_are_refused(spark, tmp_path):
+    batch = spark.createDataFrame([(1, 999, "M-1", "ativo", D, T0)], SPECS["students"].raw_schema)
+    tagged = appending.append_batch(spark, str(tmp_path / "empty"), "students", batch, atomic=False)
+    assert [r["rule"] for r in tagged.collect()] == ["foreign_key:people"]
+
+
+def test_batches_without_ids_continue_the_numbering(spark, store):
+    def pay(*rows):
+        columns = [f for f in SPECS["payments"].raw_schema.fields if f.name != "payment_id"]
+        batch = spark.createDataFrame(list(rows), T.StructType(columns))
+        appending.append_batch(spark, store, "payments", batch, atomic=False)
+        return sorted((r["payment_id"], r["amount_paid"]) for r in read_stored(spark, store, "payments").collect())
+
+    one, two, three = Decimal("1.00"), Decimal("2.00"), Decimal("3.00")
+    # Two rows look alike and stay two payments; the unknown installment uses up no id.
+    assert pay((1000, D, two, "PIX", T0), (7, D, two, "pix", T0), (1000, D, one, "pix", T0), (1000, D, one, "pix", T0)) == [
+        (1, one), (2, one), (3, two)]
+    assert pay((1000, D, three, None, T0)) == [(1, one), (2, one), (3, two), (4, three)]

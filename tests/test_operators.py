@@ -198,27 +198,6 @@ def test_labels_ignore_case_accents_and_trailing_spaces(spark):
     assert got == ["pago", "pago", "cartao", None, None]
 
 
-def test_misra_gries_undercount_bound_with_few_counters(spark):
-    import random
-
-    from lectern.operators.heavy_hitters import _summarize
-
-    rng = random.Random(3)
-    vals = [1] * 3000 + [2] * 1500 + [rng.randint(3, 2000) for _ in range(10000)]
-    rng.shuffle(vals)
-    df = spark.createDataFrame([(v,) for v in vals], "v bigint").repartition(5)
-    k = 20
-    summary = (df.mapInPandas(_summarize(k, "v"), "value bigint, count bigint")
-               .groupBy("value").agg(F.sum("count").alias("n")).collect())
-    exact = Counter(vals)
-    assert [r["n"] for r in summary if r["value"] is None] == [len(vals)]
-    for r in summary:
-        if r["value"] is not None:
-            assert 0 <= exact[r["value"]] - r["n"] <= len(vals) / (k + 1)
-    found = {r["value"] for r in summary}
-    assert {1, 2} <= found
-
-
 def test_students_per_teacher_within_five_percent(spark, odd_root):
     a = spark.read.parquet(f"{odd_root}/assignments.parquet")
     e = spark.read.parquet(f"{odd_root}/enrollments.parquet")

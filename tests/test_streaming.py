@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,8 +116,22 @@ def test_daily_totals_equal_batch_totals(spark, odd_root, tmp_path):
     q = totals.write_daily_totals(totals.daily_payment_totals(_stream(spark, str(tmp_path / "src"), "payments")),
                                   str(tmp_path / "totals"), str(tmp_path / "ck"))
     q.awaitTermination()
-    got = spark.read.parquet(str(tmp_path / "totals"))
+    got = totals.read_daily_totals(spark, str(tmp_path / "totals"))
     want = (pay.distinct().where("paid_on IS NOT NULL").groupBy("paid_on")
             .agg(F.count(F.lit(1)).alias("n_payments"),
                  F.coalesce(F.sum("amount_paid"), F.lit(0)).cast("decimal(20,2)").alias("total_paid")))
     _same(got, want)
+
+
+def test_a_payment_loaded_months_out_of_order_reaches_its_day(spark, tmp_path):
+    # Payments made up for the test: the third file is older by load time than the first two.
+    day = dt.date(2025, 3, 1)
+    first, late = dt.datetime(2025, 9, 1), dt.datetime(2025, 3, 2)
+    files = [[(1, 10, day, Decimal("5.00"), "pix", first)], [(2, 10, day, Decimal("7.00"), "pix", first)],
+             [(3, 11, day, Decimal("9.00"), "pix", late), (1, 10, day, Decimal("5.00"), "pix", first)]]
+    for rows in files:
+        spark.createDataFrame(rows, SPECS["payments"].raw_schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "src"))
+    q = totals.write_daily_totals(totals.daily_payment_totals(_stream(spark, str(tmp_path / "src"), "payments")),
+                                  str(tmp_path / "totals"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    assert [tuple(r) for r in totals.read_daily_totals(spark, str(tmp_path / "totals")).collect()] == [(day, 3, Decimal("21.00"))]
