@@ -57,7 +57,9 @@ def find_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     unique = probed.where(~maybe).select("doc_id", F.col("doc_id").alias("keep_id"),
                                          F.lit(1).cast("long").alias("group_size"), "text_sha256")
     suspects = probed.where(maybe).select("doc_id", "text_sha256")
-    groups = suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Cut off here, so that the join has shuffles of its own and Spark can split a text with very many copies.
+    groups = (suspects.groupBy("text_sha256")
+              .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).checkpoint())
     compared = suspects.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", "text_sha256")
     return (unique.unionByName(compared)
             .select("doc_id", "keep_id", "group_size",
