@@ -97,8 +97,12 @@ def train(docs: DataFrame, sample: int = SAMPLE, misses: float = 0.001, seed: in
     phrases = {w: np.unique(np.concatenate([hash_phrases(hash_words(plain_words(n.encode())), 3) for n in notices]))
                for w, notices in NOTICES.items()}
     every = np.concatenate(list(phrases.values()))
-    rows = (docs.where(F.length("text") > 0).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-            .select(F.get(F.split("text", "\n"), F.lit(0)).alias("paragraph")).limit(2 * sample).collect())
+    # A few times the sample by hash, so that little text reaches the driver however many documents there are.
+    draws = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30))
+    near = int((1 << 30) * min(1.0, 8 * sample / max(1, docs.count())))
+    rows = (docs.where((F.length("text") > 0) & (draws < near))
+            .select(draws.alias("draw"), "doc_id", F.substring(F.substring_index("text", "\n", 1), 1, 2000).alias("paragraph"))
+            .orderBy("draw", "doc_id").limit(2 * sample).select("paragraph").collect())
     others = [w for r in rows if (w := plain_words(r[0].encode())[:SPAN]) and not np.isin(hash_phrases(hash_words(w), 3), every).any()]
     draw = np.random.default_rng(seed)
     filler = [w for words in others[:200] for w in words] or [b"text"]
