@@ -8,8 +8,8 @@ repeat is recognised in time proportional to the micro-batch, not to the store.
 Every micro-batch then
 
 1. checks its rows against what earlier micro-batches stored (only the
-   students holding an open contract, or only the batch's own payment ids,
-   are read);
+   students holding an open contract are read; payments are matched on the
+   batch's ids, which scans the stored ones);
 2. writes accepted and refused rows under the micro-batch's id, replacing
    whatever an interrupted attempt of the same batch left there.
 
