@@ -25,8 +25,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each class of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of each class of near duplicates: four fifths of the phrases in common, or more."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,22 @@ from lectern.llm.words import binary_values, hash_phrases, hash_words, mix, read
 from lectern.operators.components import connected_components
 
 PHRASE_WORDS = 5
-BANDS, ROWS = 24, 5
+#: Signature positions in a band.
+ROWS = 5
 #: Signature positions compared before each decision.
 BATCH = 24
 BLOCK_DOCUMENTS, BLOCK_PHRASES = 4096, 2_000_000
 
-_FACTORS = np.random.default_rng(20).integers(1, 2**63, (BANDS * ROWS, 1)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+
+def bands_for(percent: int, miss: float) -> int:
+    """Bands with which a pair at the threshold agrees on none with a probability of ``miss`` at most."""
+    return math.ceil(math.log(miss) / math.log1p(-(percent / 100)**ROWS)) if percent < 100 else 1
+
+
+@cache
+def _factors(bands: int) -> np.ndarray:
+    """One odd factor per signature position; each makes a hash function."""
+    return np.random.default_rng(20).integers(1, 2**63, (bands * ROWS, 1)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def phrase_set(text: bytes | None) -> np.ndarray:
@@ -45,30 +56,36 @@ def phrase_set(text: bytes | None) -> np.ndarray:
     return np.unique(hash_phrases(words, max(1, min(PHRASE_WORDS, len(words)))))
 
 
-def signature(phrases: np.ndarray) -> np.ndarray:
+def signature(phrases: np.ndarray, bands: int) -> np.ndarray:
     """For each of the hash functions, its smallest value over the set."""
-    least = np.full(len(_FACTORS), np.uint64(2**64 - 1))
+    factors = _factors(bands)
+    least = np.full(len(factors), np.uint64(2**64 - 1))
     for start in range(0, len(phrases), 4096):
-        np.minimum(least, (_FACTORS * phrases[start:start + 4096]).min(axis=1), out=least)
+        np.minimum(least, (factors * phrases[start:start + 4096]).min(axis=1), out=least)
     return least
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    salt = np.arange(BANDS, dtype=np.uint64)
-    for batch in slices(batches):
-        sizes, digests, bands = [], [], []
-        for text in binary_values(batch, "text"):
-            phrases = phrase_set(text)
-            sizes.append(len(phrases))
-            digests.append(xxhash.xxh3_128_digest(phrases.tobytes()) if len(phrases) else None)
-            rows = signature(phrases).reshape(BANDS, ROWS) if len(phrases) else np.zeros((0, ROWS), np.uint64)
-            bands.append(mix(mix(rows).sum(axis=1) + salt[:len(rows)]).astype(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
+def _fingerprints(docs: DataFrame, n_bands: int) -> DataFrame:
+    """Size, digest and hashed bands of every text's phrase set."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        salt = np.arange(n_bands, dtype=np.uint64)
+        for batch in slices(batches):
+            sizes, digests, bands = [], [], []
+            for text in binary_values(batch, "text"):
+                phrases = phrase_set(text)
+                sizes.append(len(phrases))
+                digests.append(xxhash.xxh3_128_digest(phrases.tobytes()) if len(phrases) else None)
+                rows = signature(phrases, n_bands).reshape(n_bands, ROWS) if len(phrases) else np.zeros((0, ROWS), np.uint64)
+                bands.append(mix(mix(rows).sum(axis=1) + salt[:len(rows)]).astype(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
+
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
-def fewest_matches(threshold: float, miss: float) -> list[int]:
+def fewest_matches(threshold: float, miss: float, positions: int) -> list[int]:
     """After each batch, the matches that a pair needs to stay.
 
     With a uniform prior, the similarity after m matches in n positions follows
@@ -76,7 +93,7 @@ def fewest_matches(threshold: float, miss: float) -> list[int]:
     binomial of n + 1 trials at t is at most m.
     """
     needed = []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    for n in range(BATCH, positions + 1, BATCH):
         tail, m = 0.0, -1
         while tail < miss:
             m += 1
@@ -118,8 +135,9 @@ def block_links(sets: list[np.ndarray], labels: np.ndarray, visits: np.ndarray,
     Rows with equal ``labels`` are known to be in one class.  If any row visits,
     only pairs of a visitor and another row are compared.
     """
-    needed = fewest_matches(percent / 100, miss)
-    signatures = np.stack([signature(s) for s in sets])
+    bands = bands_for(percent, miss)
+    needed = fewest_matches(percent / 100, miss, bands * ROWS)
+    signatures = np.stack([signature(s, bands) for s in sets])
     classes, links = _Classes(len(sets)), []
     first: dict[int, int] = {}
     for i, label in enumerate(labels.tolist()):
@@ -175,10 +193,10 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6,
     A text of fewer than five words is one phrase; a null text or one without
     words has none and is linked with nothing.  Repeated rows share a class.  An
     empty table gives an empty result; other columns are ignored.  A pair at the
-    threshold agrees on no band with a probability below one in a million.
+    threshold agrees on no band with a probability of ``miss`` at most: a lower
+    threshold takes more bands.
     """
-    prints = (docs.select("doc_id", "text")
-              .mapInArrow(_fingerprints, "doc_id long, n_shingles long, digest binary, bands array<long>").checkpoint())
+    prints = _fingerprints(docs, bands_for(percent, miss)).checkpoint()
     texts = (prints.where("digest is not null").groupBy("digest")
              .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")).checkpoint())
     # One row per distinct text and band, and the smallest text in each bucket.
