@@ -13,7 +13,9 @@
 
 A group too large for one task is dealt into blocks.  The blocks are joined by
 one visitor each; then every text that is still outside the group's main class
-visits all other blocks, so that no pair of different classes goes unseen.
+visits the other blocks that hold a candidate for it, so that no pair of candidates
+of different classes goes unseen.  A block's visitors are dealt into chunks, and a
+task compares one block with one chunk, however large the group is.
 """
 
 from __future__ import annotations
@@ -168,7 +170,7 @@ def block_links(sets: list[np.ndarray], labels: np.ndarray, visits: np.ndarray,
 
 
 def _links(members: DataFrame, percent: int, miss: float) -> DataFrame:
-    """(src, dst) links inside every (cluster, block) of members (doc_id, text, label, visits)."""
+    """(src, dst) links inside every (cluster, block, chunk) of members (doc_id, text, label, visits)."""
 
     def compare(block: pa.Table) -> pa.Table:
         ids = block.column("doc_id").to_numpy()
@@ -177,7 +179,7 @@ def _links(members: DataFrame, percent: int, miss: float) -> DataFrame:
         ends = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"src": ids[ends[:, 0]], "dst": ids[ends[:, 1]]})
 
-    return members.groupBy("cluster", "block").applyInArrow(compare, "src long, dst long")
+    return members.groupBy("cluster", "block", "chunk").applyInArrow(compare, "src long, dst long")
 
 
 def find_near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6,
@@ -212,15 +214,15 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6,
     sizes = members.groupBy("cluster").agg(F.ceil(F.greatest(
         F.count("*") / block_documents, F.sum("n_shingles") / block_phrases)).alias("blocks"))
     members = (members.join(sizes, "cluster")
-               .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).drop("n_shingles").checkpoint())
+               .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).checkpoint())
 
     def with_text(rows: DataFrame) -> DataFrame:
         return rows.join(docs.select("doc_id", "text"), "doc_id")
 
-    alone = members.withColumns({"label": F.col("doc_id"), "visits": F.lit(False)})
+    alone = members.withColumns({"label": F.col("doc_id"), "visits": F.lit(False), "chunk": F.lit(0)})
     links = _links(with_text(alone), percent, miss).checkpoint()
     if members.where("blocks > 1").limit(1).count():
-        links = _across_blocks(members.where("blocks > 1"), links, with_text, percent, miss)
+        links = _across_blocks(members.where("blocks > 1"), banded, links, with_text, percent, miss, block_documents, block_phrases)
 
     nodes = texts.select(F.col("doc_id").alias("node"))
     linked = links.select(F.explode(F.array("src", "dst")).alias("node"))
@@ -232,7 +234,8 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6,
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _across_blocks(members: DataFrame, links: DataFrame, with_text, percent: int, miss: float) -> DataFrame:
+def _across_blocks(members: DataFrame, banded: DataFrame, links: DataFrame, with_text, percent: int, miss: float,
+                   block_documents: int, block_phrases: int) -> DataFrame:
     """Links found so far, and those between documents of different blocks of a group."""
 
     def labelled() -> DataFrame:
@@ -242,22 +245,36 @@ def _across_blocks(members: DataFrame, links: DataFrame, with_text, percent: int
                                                                        F.col("component").alias("label")), "doc_id")
 
     def visit(rows: DataFrame, visitors: DataFrame) -> DataFrame:
-        both = (rows.withColumn("visits", F.lit(False))
-                .unionByName(visitors.withColumn("visits", F.lit(True))))
+        """Compare every block with its visitors, a chunk of them at a time."""
+        chunks = visitors.groupBy("cluster", "block").agg(F.ceil(F.greatest(
+            F.count("*") / block_documents, F.sum("n_shingles") / block_phrases)).alias("chunks"))
+        chunk = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("chunks"))
+        columns = [*rows.columns, "chunk", "visits"]
+        both = (rows.join(chunks, ["cluster", "block"])
+                .withColumns({"chunk": F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)), "visits": F.lit(False)}).select(columns)
+                .unionByName(visitors.join(chunks, ["cluster", "block"])
+                             .withColumns({"chunk": chunk, "visits": F.lit(True)}).select(columns)))
         return links.unionByName(_links(with_text(both), percent, miss)).checkpoint()
 
     rows = labelled().checkpoint()
     largest = Window.partitionBy("cluster", "block").orderBy(F.desc("n"), "doc_id")
-    hosts = (rows.groupBy("cluster", "block", "blocks", "label").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    hosts = (rows.groupBy("cluster", "block", "blocks", "label")
+             .agg(F.count("*").alias("n"), F.min_by(F.struct("doc_id", "n_shingles"), "doc_id").alias("host"))
+             .select("cluster", "block", "blocks", "label", "n", "host.*")
              .withColumn("place", F.row_number().over(largest)).where("place = 1").drop("place", "n"))
     links = visit(rows, hosts.withColumn("block", F.pmod(F.col("block") + 1, F.col("blocks"))).select(rows.columns))
     rows = labelled().checkpoint()
     main = (rows.groupBy("cluster", "label").agg(F.count("*").alias("n")).groupBy("cluster")
             .agg(F.max_by("label", F.struct("n", "label")).alias("main")))
-    outside = (rows.join(main, "cluster").where("label != main").withColumn("home", F.col("block"))
-               .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-               .where("block != home").select(rows.columns))
-    return visit(rows, outside)
+    outside = rows.join(main, "cluster").where("label != main").select(rows.columns)
+    # The blocks of each bucket as one sorted array: a text's buckets mostly name the same ones.
+    places = (banded.join(rows.select("doc_id", "block"), "doc_id").groupBy("bucket")
+              .agg(F.array_sort(F.collect_set("block")).alias("places")).where(F.size("places") > 1))
+    visits = (banded.join(outside.select("doc_id"), "doc_id", "left_semi").join(places, "bucket")
+              .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places")))
+    visitors = (outside.withColumnRenamed("block", "home").join(visits, "doc_id")
+                .withColumn("block", F.explode("places")).where("block != home").select(rows.columns))
+    return visit(rows, visitors.checkpoint())
 
 
 def drop_near_duplicates(docs: DataFrame, **parameters) -> DataFrame:
