@@ -4,8 +4,11 @@ Multinomial logistic regression over hashed words and word pairs tells licence
 families apart.  It learns from the notices below, from copies of them with words
 left out or replaced, and from a bounded sample of the corpus's own paragraphs as
 the class "unknown".  The probability that a family must reach is set on sampled
-paragraphs held out from training.  A predicted family counts only if its notices
-also share enough phrases with the paragraph.
+paragraphs held out from training.  Paragraphs are read in overlapping spans of
+several lengths, as a short notice may stand anywhere in a long one.  A span that
+looks like a licence counts only if its surroundings hold enough of a notice's
+phrases, or if it consists of a family's phrases itself, as a line of a wrapped
+notice does.
 """
 
 from __future__ import annotations
@@ -64,8 +67,9 @@ FAMILIES = ["unknown", *NOTICES]
 BUCKETS = 1 << 14
 #: Copies of each notice, and corpus paragraphs, to learn from; as many paragraphs again are held out.
 COPIES, SAMPLE = 30, 2000
-#: Words of a paragraph that are compared at a time: a notice may stand inside a long one.
-SPAN = 40
+#: Words of a paragraph that are compared at a time.
+SPANS = (10, 20, 40)
+SPAN = SPANS[-1]
 
 
 def _features(hashes: np.ndarray) -> np.ndarray:
@@ -80,11 +84,25 @@ def _vector(words: list[bytes]) -> SparseVector:
 
 
 def _varied(words: list[bytes], filler: list[bytes], draw: np.random.Generator) -> list[bytes]:
-    """A notice with about one word in ten left out or replaced, between other words."""
+    """A notice or a piece of it with about one word in ten left out or replaced, among up to as many other words."""
+    if len(words) > SPANS[0] and draw.random() < 0.5:
+        start = int(draw.integers(0, len(words) - SPANS[0] + 1))
+        words = words[start:start + int(draw.integers(SPANS[0], SPAN + 1))]
     chances = draw.random(len(words))
     kept = [w if c > 0.1 else filler[draw.integers(len(filler))] for w, c in zip(words, chances, strict=True) if c > 0.05]
-    start, end = sorted(draw.integers(0, len(filler), 2).tolist())
-    return filler[start:min(end, start + len(words) // 4)] + (kept or words)
+    before, after = draw.multinomial(draw.integers(0, len(words) + 1), [0.5, 0.5]).tolist()
+    at = int(draw.integers(0, len(filler)))
+    return filler[at:at + before] + (kept or words) + filler[max(0, at - after):at]
+
+
+def spans_of(words: int) -> list[tuple[int, int]]:
+    """(start, end) of a paragraph's spans: of each length, every one half over the next, up to the whole paragraph."""
+    spans: list[tuple[int, int]] = []
+    for size in SPANS if words else ():
+        spans += [(at, min(at + size, words)) for at in range(0, max(1, words - size // 2), size // 2)]
+        if words <= size:
+            break
+    return spans
 
 
 def train(docs: DataFrame, sample: int = SAMPLE, misses: float = 0.001, seed: int = 17) -> dict:
@@ -94,9 +112,8 @@ def train(docs: DataFrame, sample: int = SAMPLE, misses: float = 0.001, seed: in
     licence.  Those that share a three-word phrase with a notice are left out.  Of
     the held-out half, a share of ``misses`` or less reaches the limit.
     """
-    phrases = {w: np.unique(np.concatenate([hash_phrases(hash_words(plain_words(n.encode())), 3) for n in notices]))
-               for w, notices in NOTICES.items()}
-    every = np.concatenate(list(phrases.values()))
+    phrases = [[np.unique(hash_phrases(hash_words(plain_words(n.encode())), 3)) for n in notices] for notices in NOTICES.values()]
+    every = np.concatenate([p for notices in phrases for p in notices])
     # A few times the sample by hash, so that little text reaches the driver however many documents there are.
     draws = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30))
     near = int((1 << 30) * min(1.0, 8 * sample / max(1, docs.count())))
@@ -106,7 +123,8 @@ def train(docs: DataFrame, sample: int = SAMPLE, misses: float = 0.001, seed: in
     others = [w for r in rows if (w := plain_words(r[0].encode())[:SPAN]) and not np.isin(hash_phrases(hash_words(w), 3), every).any()]
     draw = np.random.default_rng(seed)
     filler = [w for words in others[:200] for w in words] or [b"text"]
-    examples = [(0.0, _vector(w)) for w in others[::2]] or [(0.0, _vector(filler))]
+    examples = [(0.0, _vector(w[:size])) for w in others[::2] for size in SPANS if size == SPANS[0] or len(w) > size // 2]
+    examples = examples or [(0.0, _vector(filler))]
     for label, notices in enumerate(NOTICES.values(), 1):
         for notice in notices:
             words = plain_words(notice.encode())[:SPAN]
@@ -114,39 +132,51 @@ def train(docs: DataFrame, sample: int = SAMPLE, misses: float = 0.001, seed: in
             examples += [(float(label), _vector(_varied(words, filler, draw))) for _ in range(COPIES)]
     frame = docs.sparkSession.createDataFrame(examples, ["label", "features"]).coalesce(1)
     fitted = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60, standardization=False).fit(frame)
-    model = {"weights": fitted.coefficientMatrix.toArray().T.copy(), "intercept": fitted.interceptVector.toArray(), "phrases": phrases}
-    known = [1 - family_chances(model, _features(hash_words(w)), np.array([0]))[0, 0] for w in others[1::2]]
+    model = {"weights": fitted.coefficientMatrix.toArray().T.copy(), "intercept": fitted.interceptVector.toArray(), "phrases": phrases, "every": every}
+    known = [1 - family_chances(model, _features(hash_words(w)), np.array(spans_of(len(w))))[:, 0].min() for w in others[1::2]]
     model["least"] = max(0.5, float(np.quantile(known, 1 - misses)) if known else 0.5)
     return model
 
 
-def family_chances(model: dict, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Probability of every family for each span of words that begins at ``starts``."""
-    sums = np.add.reduceat(model["weights"][features].sum(axis=0), starts, axis=0)
-    scores = sums / (2 * np.diff(np.r_[starts, features.shape[1]])[:, None]) + model["intercept"]
+def family_chances(model: dict, features: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """Probability of every family for each span of words, given as (start, end)."""
+    sums = np.zeros((features.shape[1] + 1, len(model["intercept"])))
+    np.cumsum(model["weights"][features].sum(axis=0), axis=0, out=sums[1:])
+    starts, ends = spans.T
+    scores = (sums[ends] - sums[starts]) / (2 * (ends - starts))[:, None] + model["intercept"]
     scores = np.exp(scores - scores.max(axis=1, keepdims=True))
     return scores / scores.sum(axis=1, keepdims=True)
 
 
+def _similarity(notices: list[np.ndarray], around: np.ndarray, inside: np.ndarray) -> float:
+    """The largest share of a notice's phrases that are ``around``, or the share of those ``inside`` that the notices have."""
+    most = max(float(np.isin(notice, around).mean()) for notice in notices)
+    return max(most, float(np.isin(inside, np.concatenate(notices)).mean())) if len(inside) else most
+
+
 def find_notices(model: dict, text: bytes | None, overlap: float) -> list[tuple[int, str, float, float]]:
     """(paragraph, family, probability, similarity) of the paragraphs that hold a licence notice."""
     paragraphs = [plain_words(p) for p in (text or b"").split(b"\n")]
-    spans = [(k, at) for k, words in enumerate(paragraphs) for at in range(0, len(words), SPAN)]
+    offsets = np.r_[0, np.cumsum([len(p) for p in paragraphs])].tolist()
+    spans = [(k, offsets[k] + start, offsets[k] + end) for k, words in enumerate(paragraphs) for start, end in spans_of(len(words))]
     if not spans:
         return []
     hashes = hash_words([w for words in paragraphs for w in words])
-    offsets = np.r_[0, np.cumsum([len(p) for p in paragraphs])]
-    starts = np.array([offsets[k] + at for k, at in spans])
-    chances = family_chances(model, _features(hashes), starts)
-    found: dict[int, tuple[str, float, float]] = {}
-    for s in np.flatnonzero((1 - chances[:, 0] >= model["least"]) & (chances.argmax(axis=1) > 0)).tolist():
-        family = FAMILIES[int(chances[s].argmax())]
-        words = hashes[starts[s]:min(starts[s] + SPAN, offsets[spans[s][0] + 1])]
-        phrases = hash_phrases(words, 3)
-        same = float(np.isin(phrases, model["phrases"][family]).mean()) if len(phrases) else 0.0
-        if same >= overlap and same > found.get(spans[s][0], ("", 0.0, 0.0))[2]:
-            found[spans[s][0]] = (family, float(chances[s].max()), same)
-    return [(k, *v) for k, v in sorted(found.items())]
+    chances = family_chances(model, _features(hashes), np.array(spans)[:, 1:])
+    found: dict[int, tuple[float, float, str]] = {}
+    for s in np.flatnonzero(1 - chances[:, 0] >= model["least"]).tolist():
+        k, start, end = spans[s]
+        around = hash_phrases(hashes[max(offsets[k], start - SPAN):min(offsets[k + 1], end + SPAN)], 3)
+        # A few words of a longer paragraph are too little to go by on their own.
+        alone = end - start > SPANS[0] or end - start == len(paragraphs[k])
+        inside = hash_phrases(hashes[start:end], 3) if alone else around[:0]
+        if not np.isin(around, model["every"]).any():
+            continue
+        best = max((_similarity(notices, around, inside), float(chance), family)
+                   for notices, chance, family in zip(model["phrases"], chances[s, 1:], NOTICES, strict=True))
+        if best[0] >= overlap:
+            found[k] = max(found.get(k, best), best)
+    return [(k, family, chance, same) for k, (same, chance, family) in sorted(found.items())]
 
 
 def scan_licenses(docs: DataFrame, overlap: float = 0.5, **training) -> DataFrame:
@@ -154,8 +184,9 @@ def scan_licenses(docs: DataFrame, overlap: float = 0.5, **training) -> DataFram
 
     A paragraph is a line of the text.  Returns one row per paragraph with a notice:
     ``doc_id``, ``paragraph`` (counted from 0), ``family``, ``probability`` and
-    ``similarity`` (share of its three-word phrases that the family's notices have,
-    at least ``overlap``).  Long paragraphs are read 40 words at a time.
+    ``similarity`` (share of a notice's three-word phrases that stand together in the
+    paragraph or, where that is more, share of a span's phrases that the family's
+    notices have; at least ``overlap``).  Of several families the most similar counts.
 
     Null and empty texts have no paragraphs.  Repeated rows are scanned each.  An
     empty table gives an empty result; other columns are ignored.
