@@ -27,11 +27,19 @@ HEXADECIMAL = (r"[0-9a-f]+", 0, 24)
 #: Strings to read through the window: long, with a digit and a letter.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
-#: Per character class: pattern, alphabet, and bits per character that make a window suspicious.
-CLASSES = {
-    "hexrandom": (r"^[0-9a-fA-F]+$", "0123456789abcdef", 3.0),
-    "random": (r"^", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 3.9),
-}
+_DIGITS, _LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+_EVERY = _DIGITS + _LOWER + _LOWER.upper() + "+/_-"
+#: Character classes, the first that fits counts: kind, pattern, alphabet, and bits per character that make a
+#: window suspicious.  About 99 of 100 random windows reach the limits of the three classes after the first:
+#: 3.41 bits with 36 characters, 3.35 with the 32 of base32, 3.65 with 62 or 64.  Strings in one case with signs
+#: are mostly words joined by hyphens, which come close to random windows, so their limit is higher.
+CLASSES = (
+    ("hexrandom", r"^[0-9a-fA-F]+$", _DIGITS + "abcdef", 3.0),
+    ("random", r"^[0-9a-z]+$", _DIGITS + _LOWER, 3.4),
+    ("random", r"^[0-9A-Z]+$", _DIGITS + _LOWER.upper(), 3.34),
+    ("random", r"[a-z].*[A-Z]|[A-Z].*[a-z]", _EVERY, 3.64),
+    ("random", r"^", _EVERY, 3.9),
+)
 #: Strings that look random and are not secret: UUIDs, placeholders, counted-up digits and paths.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
@@ -102,18 +110,18 @@ def _hot_range(value: Column, alphabet: str, limit: float) -> Column:
 def _random_strings(text: Column, allowed: tuple[str, ...], rank: int) -> Column:
     """Spans of the hot windows of every candidate string that the allow-list doesn't name."""
 
-    def of_class(span: Column, kind: str, place: int) -> Column:
-        _, alphabet, limit = CLASSES[kind]
+    def of_class(span: Column, place: int) -> Column:
+        kind, _, alphabet, limit = CLASSES[place]
         value = F.lower(span["value"]) if alphabet == alphabet.lower() else span["value"]
         # A one-element array names the range, so that it is worked out once.
         return F.get(F.transform(F.array(_hot_range(value, alphabet, limit)), lambda hot: F.when(hot.isNotNull(), F.struct(
-            (span["start"] + hot["first"] - 1).alias("start"), F.lit(place).alias("rank"),
+            (span["start"] + hot["first"] - 1).alias("start"), F.lit(rank + place).alias("rank"),
             (span["start"] + hot["last"]).alias("end"), F.lit(kind).alias("kind"), span["value"].alias("value")))), F.lit(0))
 
     def judge(span: Column) -> Column:
         found = F.lit(None)
-        for place, (kind, (pattern, _, _)) in reversed(list(enumerate(CLASSES.items(), rank))):
-            found = F.when(span["value"].rlike(pattern), of_class(span, kind, place)).otherwise(found)
+        for place, (_, pattern, _, _) in reversed(list(enumerate(CLASSES))):
+            found = F.when(span["value"].rlike(pattern), of_class(span, place)).otherwise(found)
         return found if not allowed else F.when(~span["value"].rlike("|".join(f"(?:{p})" for p in allowed)), found)
 
     spans = F.transform(_matches(text, CANDIDATE, 0, WINDOW, "candidate", 0), judge)
