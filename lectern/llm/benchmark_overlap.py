@@ -56,7 +56,7 @@ def build_index(items: list[tuple[int, str | None]]) -> dict | None:
     for _, words in items:
         hashes = hash_words(words)
         cut = len(words) - min(ANSWER_WORDS, len(words) // 2)
-        parts.append([hash_phrases(h, min(PHRASE_WORDS, len(h))) for h in (hashes[:cut], hashes[cut:])])
+        parts.append([(n := min(PHRASE_WORDS, len(h)), hash_phrases(h, n)) for h in (hashes[:cut], hashes[cut:])])
     return {"ids": np.array([i for i, _ in items], np.int64), "vocabulary": vocabulary, "best": best,
             "starts": starts, "owner": owner, "impact": impact, "block_items": block_items, "block_best": block_best,
             "parts": parts, "passage": max(64, 2 * int(lengths.max()))}
@@ -70,8 +70,9 @@ def items_above(index: dict, terms: np.ndarray, open_blocks: np.ndarray, least:
     return [(int(k), float(scores[k])) for k in np.flatnonzero(scores >= least)]
 
 
-def _overlap(part: np.ndarray, words: np.ndarray) -> float:
-    return float(np.isin(part, hash_phrases(words, PHRASE_WORDS)).mean()) if len(words) >= PHRASE_WORDS else 0.0
+def _overlap(length: int, part: np.ndarray, words: np.ndarray) -> float:
+    """Share of a part's phrases, of ``length`` words each, that a passage holds."""
+    return float(np.isin(part, hash_phrases(words, length)).mean())
 
 
 def search_document(index: dict, text: bytes | None, least: float, overlap: float) -> dict[int, tuple[float, float, float]]:
@@ -94,7 +95,7 @@ def search_document(index: dict, text: bytes | None, least: float, overlap: floa
             hits = items_above(index, passages[p][passages[p] != unknown], open_blocks, least)
             hashes = hash_words(words[p * step:p * step + size]) if hits else None
             for item, score in hits:
-                question, answer = (_overlap(part, hashes) for part in index["parts"][item])
+                question, answer = (_overlap(*part, hashes) for part in index["parts"][item])
                 if question >= overlap and answer >= overlap:
                     found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, question, answer))
     return found
@@ -108,7 +109,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
     ``score`` (BM25 of the best passage as a share of the item's score against
     itself, at least ``least``), ``question_overlap`` and ``answer_overlap`` (shares
     of the three-word phrases of the item's first part and of its last eight words
-    that the passage holds, at least ``overlap`` each).
+    that the passage holds, at least ``overlap`` each; a part of two words is one
+    phrase).
 
     Case and ASCII punctuation don't matter.  Documents and items of fewer than
     five words, null texts included, match nothing.  Items are indexed
