@@ -128,20 +128,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
 
 
 def write_out_mix(docs: DataFrame, **parameters) -> DataFrame:
-    """The mix itself: each document as often as it is taken, the last time perhaps cut short.
+    """The mix itself: each document as often as it is taken, always whole.
 
-    Adds ``repeat`` (1 for a document's first appearance).  A document cut short keeps
-    its first words, joined by single spaces.
+    Adds ``repeat`` (1 for a document's first appearance).  Where a shard's quota ends
+    inside a document, that document appears once more if at least half of it is taken.
     """
+    times = F.floor((2 * F.col("taken") + F.col("size")) / (2 * F.col("size"))).cast("int")
     taken = (mix_sources(docs, **parameters).where("taken > 0")
-             .select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-             .dropDuplicates(["_id"]))
-    words = F.least(F.col("_size"), F.col("_taken") - (F.col("repeat") - 1) * F.col("_size"))
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1)), F.lit(1), words.cast("int")), " ")
-    out = (docs.join(taken, F.col("doc_id") == F.col("_id"))
-           .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int")))))
-    return (out.withColumn("text", F.when(words < F.col("_size"), cut).otherwise(F.col("text")))
-            .drop("_id", "_size", "_taken"))
+             .select(F.col("doc_id").alias("_id"), times.alias("_times")).where("_times > 0").dropDuplicates(["_id"]))
+    return (docs.join(taken, F.col("doc_id") == F.col("_id"))
+            .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("_times")))).drop("_id", "_times"))
 
 
 def source_mixing_job(spark: SparkSession, root: str) -> DataFrame:
