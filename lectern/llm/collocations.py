@@ -30,9 +30,9 @@ LEAST, LONGEST, TOP = 100, 5, 2000
 #: A phrase is left out if this share (in percent) of its occurrences or more lies inside one longer phrase.
 CONTAINED = 100
 #: Words that a task unpacks before it writes out their phrases.
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 500_000
 #: Occurrences of phrases in a range of keys, roughly.
-RANGE_PHRASES = 25_000_000
+RANGE_PHRASES = 10_000_000
 #: Keys in the filter of a second pass; if there are more, further passes take them.
 FILTER_KEYS, BITS_PER_KEY, PROBES = 8_000_000, 16, 4
 
@@ -74,7 +74,7 @@ class Chunk:
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
-    """The texts of all batches, some million words at a time; a text is never split."""
+    """The texts of all batches, some hundred thousand words at a time; a text is never split."""
     chunk = Chunk()
     for batch in slices(batches, 100):
         for text, lang in zip(binary_values(batch, "text"), binary_values(batch, "lang"), strict=True):
