@@ -37,15 +37,17 @@ CLASSES = (
     ("hexrandom", r"^[0-9a-fA-F]+$", _DIGITS + "abcdef", 3.0),
     ("random", r"^[0-9a-z]+$", _DIGITS + _LOWER, 3.4),
     ("random", r"^[0-9A-Z]+$", _DIGITS + _LOWER.upper(), 3.34),
-    ("random", r"[a-z].*[A-Z]|[A-Z].*[a-z]", _EVERY, 3.64),
+    ("random", r"^(?=[^A-Z]*[A-Z])[^a-z]*[a-z]", _EVERY, 3.64),
     ("random", r"^", _EVERY, 3.9),
 )
-#: Strings that look random and are not secret: UUIDs, placeholders, counted-up digits and paths.
+_RUN = "(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)"
+#: Strings that look random and are not secret: UUIDs, placeholders, counted-up digits, and paths or names
+#: whose every part between / _ - is one word or one number.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
     r"(?i)example|placeholder|dummy|sample|changeme|x{6,}",
     r"(?i)0123456789|1234567890|abcdefghij",
-    r"/[A-Za-z_-]+/",
+    rf"^[/_-]*+(?:{_RUN}[/_-]++)++{_RUN}?$",
 )
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
@@ -76,35 +78,32 @@ def _hot_range(value: Column, alphabet: str, limit: float) -> Column:
     With counts c in a window of n characters, the entropy is log2(n) - sum(c log2 c) / n.
     """
     terms = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)])
-    codes = F.transform(F.sequence(F.lit(1), F.length(value)),
-                        lambda i: F.instr(F.lit(alphabet), F.substring(value, i, F.lit(1))))
     enough = WINDOW * (math.log2(WINDOW) - limit)  # the sum stays below this in a hot window
+    # Each character's code beside that of the character that leaves as it enters, as one array to walk along.
+    codes = F.transform(F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0)), lambda c: F.instr(F.lit(alphabet), c))
+    steps = F.transform(F.arrays_zip(codes.alias("enters"), F.concat(F.array_repeat(F.lit(-1), WINDOW), codes).alias("leaves")),
+                        lambda step, i: F.struct(step["enters"].alias("enters"), step["leaves"].alias("leaves"), (i + 1).alias("done")))
 
-    def count(state: Column, code: Column) -> Column:
-        return F.get(state["counts"], code)
+    def slide(state: Column, step: Column) -> Column:
+        enters, leaves = step["enters"], step["leaves"]
 
-    def look(state: Column, done: Column) -> tuple[Column, Column]:
-        """The range so far, with the window that ends at ``done``."""
-        hot = (done >= WINDOW) & (state["sum"] <= enough)
-        return (F.when(hot & state["first"].isNull(), done - WINDOW + 1).otherwise(state["first"]),
-                F.when(hot, done).otherwise(state["last"]))
+        def term(code: Column, more: int) -> Column:
+            return F.get(terms, F.get(state["counts"], code) + more)
 
-    def slide(state: Column, i: Column) -> Column:
-        enters, leaves = F.get(codes, i - 1), F.coalesce(F.get(codes, i - 1 - WINDOW), F.lit(-1))
-        first, last = look(state, i - 1)
-        gained = F.get(terms, count(state, enters) + 1) - F.get(terms, count(state, enters))
-        lost = F.when(leaves >= 0, F.get(terms, count(state, leaves)) - F.get(terms, count(state, leaves) - 1)).otherwise(0.0)
+        change = (term(enters, 1) - term(enters, 0)
+                  - F.when(leaves >= 0, term(leaves, 0) - term(leaves, -1)).otherwise(0.0))
         counts = F.transform(state["counts"], lambda c, k: c + (k == enters).cast("int") - (k == leaves).cast("int"))
-        return F.struct(counts.alias("counts"), (state["sum"] + F.when(enters == leaves, 0.0).otherwise(gained - lost)).alias("sum"),
-                        first.alias("first"), last.alias("last"))
-
-    def finish(state: Column) -> Column:
-        first, last = look(state, F.length(value))
-        return F.when(last.isNotNull(), F.struct(first.alias("first"), last.alias("last")))
+        moved = F.struct(counts.alias("counts"), (state["sum"] + F.when(enters == leaves, 0.0).otherwise(change)).alias("sum"))
+        # A one-element array names the new state, so that it is worked out once.
+        return F.get(F.transform(F.array(moved), lambda now: F.struct(
+            now["counts"].alias("counts"), now["sum"].alias("sum"),
+            F.when((step["done"] >= WINDOW) & (now["sum"] <= enough), F.struct(
+                F.coalesce(state["hot"]["first"], step["done"] - WINDOW + 1).alias("first"), step["done"].alias("last")))
+            .otherwise(state["hot"]).alias("hot"))), F.lit(0))
 
     start = F.struct(F.array_repeat(F.lit(0), len(alphabet) + 1).alias("counts"), F.lit(0.0).alias("sum"),
-                     F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, slide, finish)
+                     F.lit(None).cast("struct<first:int,last:int>").alias("hot"))
+    return F.aggregate(F.slice(steps, F.lit(1), F.length(value)), start, slide, lambda state: state["hot"])
 
 
 def _random_strings(text: Column, allowed: tuple[str, ...], rank: int) -> Column:
@@ -136,10 +135,10 @@ def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     """Secrets in every text.
 
     Returns one row per input row: ``doc_id``, ``n_assign``, ``n_access`` and
-    ``n_hex`` (base findings by pattern), ``n_random`` (strings found by entropy
-    outside base findings), ``findings`` (array of start, end and kind, in order),
-    ``spans`` (the same as kind:start:end, comma-joined) and ``base_sha256`` (of the
-    base findings written likewise).
+    ``n_hex`` (base findings by pattern), ``base_sha256`` (of the base findings as
+    kind:start:end, comma-joined), ``spans`` (all findings written likewise), ``n_random``
+    (strings found by entropy outside base findings) and ``findings`` (array of start, end
+    and kind, in order).
 
     Null and empty texts have no findings.  Repeated rows are scanned each.  An empty
     table gives an empty result; other columns are ignored.
@@ -155,9 +154,10 @@ def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     new = F.filter("random", lambda r: ~F.exists("base", lambda b: (b["start"] <= r["start"]) & (b["end"] >= r["end"])))
     every = base.withColumn("random", new).withColumn("every", F.array_sort(F.concat("base", "random")))
     size = {f"n_{k}": F.size(k).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex", "random")}
-    return every.select("doc_id", *size.values(),
-                        F.transform("every", lambda s: F.struct(s["start"], s["end"], s["kind"])).alias("findings"),
-                        _written(F.col("every")).alias("spans"), F.sha2(_written(F.col("base")), 256).alias("base_sha256"))
+    random = size.pop("n_random")
+    return every.select("doc_id", *size.values(), F.sha2(_written(F.col("base")), 256).alias("base_sha256"),
+                        _written(F.col("every")).alias("spans"), random,
+                        F.transform("every", lambda s: F.struct(s["start"], s["end"], s["kind"])).alias("findings"))
 
 
 def secret_scan_job(spark: SparkSession, root: str) -> DataFrame:
