@@ -111,17 +111,25 @@ def admit_contracts(batch: DataFrame, stored: DataFrame, arrival: list[str] | No
             .drop("_stored_open", "_first_open", "_arrival"))
 
 
-def admit_enrollments(batch: DataFrame, contracts: DataFrame, installments: DataFrame) -> DataFrame:
-    """Distinct batch enrollments with ``admitted`` and the refusal ``reason``."""
-    blocked = (overdue_installments_per_student(contracts, installments)
-               .select("student_id", F.lit(True).alias("_blocked")))
+def students_barred(contracts: DataFrame, installments: DataFrame) -> DataFrame:
+    """(student_id) of the students with an overdue installment, who may not enroll."""
+    return overdue_installments_per_student(contracts, installments).select("student_id")
+
+
+def refuse_barred(batch: DataFrame, barred: DataFrame) -> DataFrame:
+    """Distinct batch enrollments with ``admitted`` and the refusal ``reason``, given the barred students."""
     refused = F.col("_blocked").isNotNull()
-    return (batch.distinct().join(blocked, "student_id", "left")
+    return (batch.distinct().join(barred.select("student_id", F.lit(True).alias("_blocked")), "student_id", "left")
             .withColumn(ADMITTED, ~refused)
             .withColumn(REASON, F.when(refused, F.lit(OVERDUE_MESSAGE)))
             .drop("_blocked"))
 
 
+def admit_enrollments(batch: DataFrame, contracts: DataFrame, installments: DataFrame) -> DataFrame:
+    """Distinct batch enrollments with ``admitted`` and the refusal ``reason``."""
+    return refuse_barred(batch, students_barred(contracts, installments))
+
+
 def enforce(tagged: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
     """Split a tagged batch into (admitted, refused) and a verdict.
 

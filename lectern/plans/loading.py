@@ -60,6 +60,11 @@ def row_rules(spec: TableSpec) -> list[tuple[str, Column]]:
     return checks
 
 
+def row_rules_broken(spec: TableSpec) -> Column:
+    """The first rule that a row breaks on its own, or null."""
+    return _first_rule(row_rules(spec))
+
+
 def apply_defaults(batch: DataFrame, spec: TableSpec, load_time=None) -> DataFrame:
     """Fill the columns a batch omits with their declared defaults (never replaces a null).
 
@@ -96,7 +101,7 @@ def validate(batch: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] |
     """
     parents = parents or {}
     rows = apply_defaults(batch, spec).distinct()
-    tagged = rows.withColumn(RULE, _first_rule(row_rules(spec)))
+    tagged = rows.withColumn(RULE, row_rules_broken(spec))
 
     for fk in spec.foreign_keys:
         parent = parents.get(fk.parent)

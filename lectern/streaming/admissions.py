@@ -1,15 +1,14 @@
-"""Admission rules and validation applied to records arriving as a stream.
+"""Admission rules applied to contracts and enrollments arriving as a stream.
 
-Each stream is a Structured Streaming query with a ``foreachBatch`` sink, and
-the stored table is the rule's state.  Before the sink, ``dropDuplicates``
+Each stream is a Structured Streaming query with a ``foreachBatch`` sink; what a
+rule needs to know lies in a short table beside the stored ones.  Before the sink, ``dropDuplicates``
 over all columns removes exact repeats across the whole stream; that state is
 sharded by row across executors and versioned with the checkpoint, so a
 repeat is recognised in time proportional to the micro-batch, not to the store.
 Every micro-batch then
 
-1. checks its rows against what earlier micro-batches stored (only the
-   students holding an open contract are read; payments are matched on the
-   batch's ids, which scans the stored ones);
+1. checks its rows against the students that the rule bars: those holding an open
+   contract, or those with overdue tuition;
 2. writes accepted and refused rows under the micro-batch's id, replacing
    whatever an interrupted attempt of the same batch left there.
 
@@ -22,14 +21,15 @@ arrival order gives that).
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lectern.plans.admission import ADMITTED, REASON, admit_contracts, admit_enrollments
-from lectern.plans.loading import RULE, accepted_rows, validate
+from lectern.plans.admission import ADMITTED, REASON, admit_contracts, refuse_barred, students_barred
+from lectern.session import new_workspace
 from lectern.sources import SPECS, path_exists, table_path
 
 BATCH = "_batch"
@@ -42,7 +42,8 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, columns: list[str])
     return spark.read.parquet(path).where(F.col(BATCH) != batch_id).select(*columns)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_micro_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write rows under the micro-batch's id, replacing those of an interrupted attempt."""
     df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
@@ -63,58 +64,39 @@ def contract_admission_sink(store_root: str) -> Callable[[DataFrame, int], None]
         stored_open = stored_open.withColumn("ends_on", F.lit(None).cast("date"))
         tagged = admit_contracts(batch.select(*cols), stored_open).persist()
         admitted = tagged.where(F.col(ADMITTED))
-        _write_batch(admitted.select(*cols), stored_path, batch_id)
-        _write_batch(tagged.where(~F.col(ADMITTED)).select(*cols, REASON), refused_path, batch_id)
-        _write_batch(admitted.where(F.col("ends_on").isNull() & F.col("student_id").isNotNull())
+        write_micro_batch(admitted.select(*cols), stored_path, batch_id)
+        write_micro_batch(tagged.where(~F.col(ADMITTED)).select(*cols, REASON), refused_path, batch_id)
+        write_micro_batch(admitted.where(F.col("ends_on").isNull() & F.col("student_id").isNotNull())
                      .select("student_id").distinct(), open_path, batch_id)
         tagged.unpersist()
 
     return handle
 
 
-def enrollment_admission_sink(store_root: str, contracts: DataFrame,
-                              installments: DataFrame) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler applying the overdue-tuition rule against stored contracts and installments."""
+def enrollment_admission_sink(store_root: str, contracts: DataFrame, installments: DataFrame,
+                              refresh_seconds: float = 3600) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler applying the overdue-tuition rule.
+
+    The students that the rule bars are listed once, when the first micro-batch
+    arrives, and listed anew when the list is older than ``refresh_seconds``.
+    Micro-batches read that short list instead of the contracts and installments.
+    """
     cols = SPECS["enrollments"].column_names
     stored_path = table_path(store_root, "enrollments")
     refused_path = table_path(f"{store_root}/_quarantine", "enrollments")
+    listed: dict[str, float | str] = {}
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = admit_enrollments(batch.select(*cols), contracts, installments).persist()
-        _write_batch(tagged.where(F.col(ADMITTED)).select(*cols), stored_path, batch_id)
-        _write_batch(tagged.where(~F.col(ADMITTED)).select(*cols, REASON), refused_path, batch_id)
-        tagged.unpersist()
-
-    return handle
-
-
-def payment_ingest_sink(store_root: str, installments: DataFrame) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler validating payments as the payments load does, against ``installments``.
-
-    Earlier valid rows (accepted, or refused only as a later duplicate) keep
-    counting as earlier arrivals, so the earliest row per payment id wins across
-    micro-batches exactly as in one batch.
-    """
-    spec = SPECS["payments"]
-    cols = spec.column_names
-    stored_path = table_path(store_root, "payments")
-    refused_path = table_path(f"{store_root}/_quarantine", "payments")
+    def barred(spark: SparkSession) -> DataFrame:
+        if not listed or time.monotonic() - listed["at"] > refresh_seconds:
+            path = new_workspace(spark, "barred-students")
+            students_barred(contracts, installments).write.parquet(path)
+            listed.update(at=time.monotonic(), path=path)
+        return spark.read.parquet(listed["path"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*cols)
-        # Earlier rows matter only when they share a payment id with this batch.
-        ids = rows.select("payment_id").where(F.col("payment_id").isNotNull()).distinct()
-        earlier_valid = _earlier(spark, stored_path, batch_id, cols)
-        if path_exists(spark, refused_path):
-            dup = (spark.read.parquet(refused_path).where(F.col(BATCH) != batch_id)
-                   .where(F.col(RULE).startswith("duplicate:")).select(*cols))
-            earlier_valid = dup if earlier_valid is None else earlier_valid.unionByName(dup)
-        if earlier_valid is not None:
-            earlier_valid = earlier_valid.join(ids, "payment_id", "left_semi")
-        tagged = validate(rows, spec, {"installments": installments}, earlier_valid).persist()
-        _write_batch(accepted_rows(tagged, spec), stored_path, batch_id)
-        _write_batch(tagged.where(F.col(RULE).isNotNull()), refused_path, batch_id)
+        tagged = refuse_barred(batch.select(*cols), barred(batch.sparkSession)).persist()
+        write_micro_batch(tagged.where(F.col(ADMITTED)).select(*cols), stored_path, batch_id)
+        write_micro_batch(tagged.where(~F.col(ADMITTED)).select(*cols, REASON), refused_path, batch_id)
         tagged.unpersist()
 
     return handle

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lectern.sources import SPECS
+from lectern.sources import SPECS, path_exists
 
 BATCH = "_batch"
 
@@ -31,12 +31,13 @@ def daily_payment_totals(stream: DataFrame) -> DataFrame:
 
 
 def write_daily_totals(totals: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write the whole totals table after every micro-batch, under the micro-batch's id.
+    """Write the whole totals table after every micro-batch, in turn to one of two places.
 
-    Earlier tables stay, so a reader always finds a complete one (``read_daily_totals``).
+    While one is replaced the other holds the totals before, so a reader always finds
+    a complete table (``read_daily_totals``).
     """
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+        batch.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/_turn={batch_id % 2}")
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(replace)
               .option("checkpointLocation", checkpoint))
@@ -46,5 +47,5 @@ def write_daily_totals(totals: DataFrame, path: str, checkpoint: str, available_
 
 def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
     """The totals after the latest finished micro-batch."""
-    tables = spark.read.parquet(path)
+    tables = spark.read.parquet(*[p for turn in (0, 1) if path_exists(spark, p := f"{path}/_turn={turn}")])
     return tables.where(F.col(BATCH) == tables.agg(F.max(BATCH)).first()[0]).drop(BATCH)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lectern.plans import admission, loading
 from lectern.sources import SPECS, read_raw
-from lectern.streaming import admissions, totals
+from lectern.streaming import admissions, payments, totals
 
 
 def _write_source(df, folder, chunks):
@@ -101,10 +101,10 @@ def test_payment_stream_equals_the_payments_load(spark, odd_root, tmp_path):
     inst = staged["installments"].accepted()
     pay = read_raw(spark, odd_root, "payments")
     _write_source(pay, str(tmp_path / "src"), 4)
-    q = admissions.run_stream(_stream(spark, str(tmp_path / "src"), "payments"),
-                              admissions.payment_ingest_sink(str(tmp_path / "store"), inst), str(tmp_path / "ck"),
-                              table="payments")
-    q.awaitTermination()
+    inst.write.parquet(str(tmp_path / "installments"))
+    stored = spark.readStream.schema(inst.schema).parquet(str(tmp_path / "installments"))
+    payments.ingest_payments(_stream(spark, str(tmp_path / "src"), "payments"), stored, str(tmp_path / "store"),
+                             str(tmp_path / "ck")).awaitTermination()
     got = admissions.read_admitted(spark, str(tmp_path / "store"), "payments")
     want = loading.accepted_rows(loading.validate(pay, SPECS["payments"], {"installments": inst}), SPECS["payments"])
     _same(got, want)
@@ -135,3 +135,46 @@ def test_a_payment_loaded_months_out_of_order_reaches_its_day(spark, tmp_path):
                                   str(tmp_path / "totals"), str(tmp_path / "ck"))
     q.awaitTermination()
     assert [tuple(r) for r in totals.read_daily_totals(spark, str(tmp_path / "totals")).collect()] == [(day, 3, Decimal("21.00"))]
+
+
+def test_payments_wait_for_nothing_but_their_installment(spark, tmp_path):
+    # Rows made up for the test: an installment stored after the stream began, a payment id used
+    # again, two payments with one id at the same time, and a stop between two runs.
+    day, at = dt.date(2025, 3, 1), dt.datetime(2025, 3, 2, 1, 2, 3, 456789)
+    later = at + dt.timedelta(days=1)
+
+    def arrive(folder, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / folder))
+
+    def run():
+        stored = spark.readStream.schema("installment_id long").parquet(str(tmp_path / "installments"))
+        payments.ingest_payments(_stream(spark, str(tmp_path / "src"), "payments"), stored, str(tmp_path / "store"),
+                                 str(tmp_path / "ck")).awaitTermination()
+
+    raw = SPECS["payments"].raw_schema
+    five = Decimal("5.10")
+    arrive("installments", [(10,)], "installment_id long")
+    arrive("src", [(1, 10, day, five, "PIX", at), (1, 10, day, five, "PIX", at), (2, 11, day, five, None, at),
+                   (3, 10, day, five, "pix", at), (3, 10, day, five, "boleto", at), (4, None, day, five, "pix", at)], raw)
+    run()
+    arrive("installments", [(11,)], "installment_id long")
+    arrive("src", [(1, 10, day, Decimal("7.00"), "pix", later), (5, 11, day, five, "cartão", later), (3, 10, day, five, "pix", later)], raw)
+    run()
+    got = {tuple(r) for r in admissions.read_admitted(spark, str(tmp_path / "store"), "payments")
+           .withColumn("created_at", F.unix_micros("created_at")).collect()}
+    micros = spark.createDataFrame([(at, later)], "a timestamp, b timestamp").select(F.unix_micros("a"), F.unix_micros("b")).first()
+    assert got == {(1, 10, day, five, "pix", micros[0]), (5, 11, day, five, "cartao", micros[1])}
+    refused = spark.read.parquet(str(tmp_path / "store" / "_quarantine" / "payments.parquet"))
+    assert sorted((r["payment_id"], r["rule"]) for r in refused.collect()) == [
+        (1, "duplicate:payment_id"), (2, "foreign_key:installments"), (3, "duplicate:payment_id"), (3, "duplicate:payment_id"),
+        (3, "duplicate:payment_id"), (4, "required:installment_id")]
+
+
+def test_students_barred_are_listed_once_for_many_micro_batches(spark, odd_root, tmp_path, monkeypatch):
+    listed = []
+    students_barred = admissions.students_barred
+    monkeypatch.setattr(admissions, "students_barred", lambda *tables: listed.append(1) or students_barred(*tables))
+    sink = admissions.enrollment_admission_sink(str(tmp_path), read_raw(spark, odd_root, "contracts"), read_raw(spark, odd_root, "installments"))
+    for batch_id, batch in enumerate(read_raw(spark, odd_root, "enrollments").randomSplit([1.0] * 3, seed=3)):
+        sink(batch, batch_id)
+    assert len(listed) == 1
