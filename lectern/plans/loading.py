@@ -9,9 +9,10 @@ breaks, or null when it is accepted:
 3. primary and unique keys in arrival order (``operators.firstwins``), against
    stored rows too when appending: a stored row always came first.
 
-The tagged batch is written once and both outputs are cut from that copy, so
-the rows checked are the rows written.  Accepted rows go to the stored table;
-refused rows go to a quarantine table with the rule each broke.
+After the first two steps the batch is written once, with a number for each row.
+The third step reads only keys from that copy and lists the rows that repeat one.
+Accepted rows go to the stored table; refused rows go to a quarantine table with
+the rule each broke.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from lectern.sources import LOAD_ORDER, SPECS, TableSpec, read_raw, read_stored,
 from lectern.sources.schema import LOAD_TIME
 
 RULE = "rule"
+ROW = "_row"
 QUARANTINE = "_quarantine"
 
 # Which tables a table's foreign keys point at, for loading parents first.
@@ -91,18 +93,10 @@ def _unique_key_exprs(spec: TableSpec, key) -> dict[str, Column]:
     return {f"_k{i}": (ci(c) if c in key.collated else F.col(c)) for i, c in enumerate(key.columns)}
 
 
-def validate(batch: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None,
-             stored: DataFrame | None = None) -> DataFrame:
-    """Each distinct batch row with column ``rule``: the first rule it breaks, null if accepted.
-
-    ``parents`` maps a parent table name to its accepted rows.  ``stored``
-    holds the rows already in the table; they count as arriving before the
-    batch, so a batch row repeating a stored key is refused.
-    """
+def check_rows(batch: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Each distinct batch row, numbered, with the first rule it breaks by itself or against its parents."""
     parents = parents or {}
-    rows = apply_defaults(batch, spec).distinct()
-    tagged = rows.withColumn(RULE, row_rules_broken(spec))
-
+    tagged = apply_defaults(batch, spec).distinct().withColumn(RULE, row_rules_broken(spec))
     for fk in spec.foreign_keys:
         parent = parents.get(fk.parent)
         if parent is None:
@@ -114,31 +108,51 @@ def validate(batch: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] |
                   .withColumn(RULE, F.coalesce(F.col(RULE), F.when(F.col("_parent").isNull(),
                                                                   F.lit(f"foreign_key:{fk.parent}"))))
                   .drop("_parent"))
-        tagged = tagged.select(*spec.column_names, RULE)
+    return tagged.select(*spec.column_names, RULE, F.monotonically_increasing_id().alias(ROW))
+
+
+def repeated_keys(checked: DataFrame, spec: TableSpec, stored: DataFrame | None = None) -> DataFrame:
+    """(row number, rule) of the valid rows in ``checked`` that repeat a primary or unique key.
 
-    # Materialize the row- and parent-checked batch once: every key below reads it.
-    tagged = tagged.checkpoint(eager=True)
-    valid = tagged.where(F.col(RULE).isNull()).drop(RULE).withColumn("_src", F.lit(1))
-    broken = tagged.where(F.col(RULE).isNotNull())
-    pool = valid
+    Only keys, arrival and row numbers are shuffled.
+    """
+    needed = list(dict.fromkeys([c for key in spec.unique_keys for c in key.columns] + list(spec.arrival or [])))
+    valid = checked.where(F.col(RULE).isNull()).select(ROW, *needed, F.lit(1).alias("_src"))
+    pool = valid.drop(ROW)
     if stored is not None:
-        stored_rows = stored.select(*[F.col(c).cast(spec.raw_schema[c].dataType) if c not in spec.text_dates
-                                      else F.date_format(c, "yyyy-MM-dd").alias(c) for c in spec.column_names])
-        pool = stored_rows.withColumn("_src", F.lit(0)).unionByName(valid)
+        earlier = stored.select(*[F.col(c).cast(spec.raw_schema[c].dataType) if c not in spec.text_dates
+                                  else F.date_format(c, "yyyy-MM-dd").alias(c) for c in needed], F.lit(0).alias("_src"))
+        pool = earlier.unionByName(pool)
     order = None if spec.arrival is None else [F.col("_src")] + [F.col(c) for c in spec.arrival]
     if stored is not None and order is None:
         # Without an arrival order inside the batch, stored rows still come first.
         order = [F.col("_src")]
     # Each key's winners come from the same pool, independently of the other keys.
-    checked = valid
     flags = []
     for key in spec.unique_keys:
         flag = f"_ok_{key.name}"
-        checked = mark_sole_earliest(checked, _unique_key_exprs(spec, key), order, flag, pool=pool)
-        flags.append((key.name, flag))
-    dup_rule = _first_rule([(f"duplicate:{name}", ~F.col(flag)) for name, flag in flags])
-    checked = checked.withColumn(RULE, dup_rule).select(*spec.column_names, RULE)
-    return checked.unionByName(broken)
+        valid = mark_sole_earliest(valid, _unique_key_exprs(spec, key), order, flag, pool=pool)
+        flags.append((f"duplicate:{key.name}", ~F.col(flag)))
+    return valid.select(ROW, _first_rule(flags).alias("_repeats")).where("_repeats is not null")
+
+
+def _tagged(checked: DataFrame, repeats: DataFrame, spec: TableSpec) -> DataFrame:
+    return (checked.join(repeats, ROW, "left")
+            .select(*spec.column_names, F.coalesce(RULE, "_repeats").alias(RULE)))
+
+
+def validate(batch: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None,
+             stored: DataFrame | None = None) -> DataFrame:
+    """Each distinct batch row with column ``rule``: the first rule it breaks, null if accepted.
+
+    ``parents`` maps a parent table name to its accepted rows.  ``stored``
+    holds the rows already in the table; they count as arriving before the
+    batch, so a batch row repeating a stored key is refused.
+    """
+    path = new_workspace(batch.sparkSession, f"checked-{spec.name}")
+    check_rows(batch, spec, parents).write.parquet(path)
+    checked = batch.sparkSession.read.parquet(path)
+    return _tagged(checked, repeated_keys(checked, spec, stored), spec)
 
 
 def accepted_rows(tagged: DataFrame, spec: TableSpec) -> DataFrame:
@@ -161,10 +175,10 @@ def rejected_rows(tagged: DataFrame) -> DataFrame:
 
 @dataclass
 class StagedTable:
-    """A validated table: the tagged batch as written once, and its two outputs."""
+    """A validated table: its rows as checked and written once, and the few that repeat a key."""
 
     name: str
-    tagged_path: str
+    path: str
     spark: SparkSession
 
     @property
@@ -172,7 +186,7 @@ class StagedTable:
         return SPECS[self.name]
 
     def tagged(self) -> DataFrame:
-        return self.spark.read.parquet(self.tagged_path)
+        return _tagged(self.spark.read.parquet(f"{self.path}/checked"), self.spark.read.parquet(f"{self.path}/repeats"), self.spec)
 
     def accepted(self) -> DataFrame:
         return accepted_rows(self.tagged(), self.spec)
@@ -181,12 +195,12 @@ class StagedTable:
         return rejected_rows(self.tagged())
 
 
-def stage(spark: SparkSession, name: str, batch: DataFrame, parents: dict[str, DataFrame],
-          workspace: str, stored: DataFrame | None = None) -> StagedTable:
-    """Validate a batch and write the tagged rows once under ``workspace``."""
-    path = f"{workspace}/tagged/{name}"
-    validate(batch, SPECS[name], parents, stored).write.mode("overwrite").parquet(path)
-    return StagedTable(name, path, spark)
+def stage(spark: SparkSession, name: str, batch: DataFrame, parents: dict[str, DataFrame], workspace: str) -> StagedTable:
+    """Validate a batch and write its rows once under ``workspace``."""
+    staged = StagedTable(name, f"{workspace}/{name}", spark)
+    check_rows(batch, SPECS[name], parents).write.parquet(f"{staged.path}/checked")
+    repeated_keys(spark.read.parquet(f"{staged.path}/checked"), SPECS[name]).write.parquet(f"{staged.path}/repeats")
+    return staged
 
 
 def publish(staged: StagedTable, store_root: str, mode: str = "overwrite") -> None:
@@ -268,8 +282,10 @@ def rebuild_school_dataset(spark: SparkSession, raw_root: str, store_root: str |
     workspace = new_workspace(spark, "rebuild")
     store_root = store_root or f"{workspace}/store"
     staged = stage_tables(spark, raw_root, list(LOAD_ORDER), workspace)
-    for t in LOAD_ORDER:
-        publish(staged[t], store_root)
+    for group in dependency_levels(list(LOAD_ORDER)):
+        with ThreadPoolExecutor(max_workers=len(group)) as pool:
+            list(pool.map(lambda t: publish(staged[t], store_root), group))
+
     def count_as(df: DataFrame, t: str, measure: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(t).alias("table_name"), F.lit(measure).alias("measure"), "n")
@@ -277,7 +293,7 @@ def rebuild_school_dataset(spark: SparkSession, raw_root: str, store_root: str |
     counts = reduce(DataFrame.unionByName, [
         frame for t in LOAD_ORDER for frame in (
             count_as(read_raw(spark, raw_root, t), t, "read"),
-            count_as(staged[t].tagged(), t, "distinct"),
+            count_as(spark.read.parquet(f"{staged[t].path}/checked"), t, "distinct"),
             count_as(read_stored(spark, store_root, t), t, "accepted"))])
     per_table = counts.groupBy("table_name").agg(
         *[F.sum(F.when(F.col("measure") == m, F.col("n"))).alias(m) for m in ("read", "distinct", "accepted")])
