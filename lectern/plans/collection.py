@@ -28,7 +28,7 @@ def dunning_candidates(installments: DataFrame, contracts: DataFrame, students:
     owed = F.col("amount") - F.coalesce(F.col("paid"), F.lit(0))
     who = students.select("student_id", "student_no").distinct()
     return (late.join(_paid_by(payments, as_of), "installment_id", "left").withColumn("owed", owed).where("owed > 0")
-            .join(contracts.select("contract_id", "student_id"), "contract_id").join(who, "student_id")
+            .join(contracts.select("contract_id", "student_id").distinct(), "contract_id").join(who, "student_id")
             .groupBy("student_id", "student_no")
             .agg(F.count("*").alias("n_installments"), F.min("due_on").alias("oldest_due_on"),
                  F.sum("owed").cast("decimal(21,2)").alias("amount_due")))

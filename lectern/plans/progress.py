@@ -12,7 +12,7 @@ from lectern.sources.schema import LEAD
 DEFAULT_AS_OF = "2026-01-01"
 
 
-def _half_years(day: Column) -> Column:
+def half_years(day: Column) -> Column:
     """Half-years since year 0, so that the next one is one more."""
     return F.year(day) * 2 + (F.month(day) > 6).cast("int")
 
@@ -25,10 +25,10 @@ def enrollment_retention_by_course(enrollments: DataFrame, subjects: DataFrame,
     """
     catalog = subjects.select("subject_id", "course_id").join(courses.select("course_id", "course_name"), "course_id")
     present = (enrollments.where(F.col("enrolled_on").isNotNull())
-               .select("student_id", "subject_id", _half_years(F.col("enrolled_on")).alias("term")).distinct()
+               .select("student_id", "subject_id", half_years(F.col("enrolled_on")).alias("term")).distinct()
                .join(catalog, "subject_id").select("student_id", "course_id", "course_name", "term").distinct())
     again = present.select("student_id", "course_id", (F.col("term") - 1).alias("term"), F.lit(1).alias("stays"))
-    return (present.where(F.col("term") <= _half_years(F.lit(as_of).cast("date")) - 2)
+    return (present.where(F.col("term") <= half_years(F.lit(as_of).cast("date")) - 2)
             .join(again, ["student_id", "course_id", "term"], "left")
             .groupBy("course_id", "course_name", F.floor(F.col("term") / 2).cast("int").alias("year"),
                      (F.col("term") % 2 + 1).cast("int").alias("half"))

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("people", "courses", "subjects", "students", "teachers", "enrollments", "grades",
-          "assignments", "contracts", "installments", "payments")
+          "assignments", "contracts", "installments", "payments", "admissions")
 
 
 def _norm(v):
