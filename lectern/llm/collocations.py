@@ -31,11 +31,16 @@ LEAST, LONGEST, TOP = 100, 5, 2000
 CONTAINED = 100
 #: Words that a task unpacks before it writes out their phrases.
 CHUNK_WORDS = 500_000
+#: Different phrases that a task counts before it hands them on.
+HELD_PHRASES = 400_000
 #: Occurrences of phrases in a range of keys, roughly.
 RANGE_PHRASES = 10_000_000
 #: Keys in the filter of a second pass; if there are more, further passes take them.
 FILTER_KEYS, BITS_PER_KEY, PROBES = 8_000_000, 16, 4
 
+#: Shares into which a language's phrases are dealt.
+SHARES = 64
+
 _BREAK = b"\xff"  # occurs in no UTF-8 text
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _CUT = bytes.maketrans(_PIECE_ENDS, _BREAK * len(_PIECE_ENDS))
@@ -205,25 +210,38 @@ def count_phrases(docs: DataFrame, wanted: np.ndarray, low: int, high: int, long
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Counts by 64-bit key, or by language for all its words, and what each key stands for.
+        held: dict[int | bytes, int] = {}
+        named: dict[int | bytes, tuple[bytes, bytes, int]] = {}
         for chunk in chunks(batches):
             owners = np.repeat(np.arange(len(chunk.lengths)), chunk.lengths)
-            rows: list[tuple[bytes, bytes, int, int]] = []
             for n, starts, keys in chunk.phrases(longest):
                 if n == 1 and low == 0:
                     seen = np.bincount(owners[starts], minlength=len(chunk.langs)).tolist()
-                    rows += [(lang, b"", 0, k) for lang, k in zip(chunk.langs, seen, strict=True)]
+                    for lang, k in zip(chunk.langs, seen, strict=True):
+                        held[lang] = held.get(lang, 0) + k
+                        named[lang] = (lang, b"", 0)
                 short = keys >> np.uint64(16)
                 left = np.flatnonzero((short >= np.uint64(low)) & (short < np.uint64(high)))
                 for k in range(PROBES):  # each probe looks only at what the ones before let through
                     word, bit = _probe(short[left], k, len(wanted))
                     left = left[wanted[word] & bit != 0]
-                _, first, seen = np.unique(keys[left], return_index=True, return_counts=True)
-                places = starts[left[first]]
-                rows += [(chunk.langs[o], b" ".join(chunk.words[i:i + n]), n, c)
-                         for i, o, c in zip(places.tolist(), owners[places].tolist(), seen.tolist(), strict=True)]
-            langs, phrases, lengths, seen = zip(*rows, strict=True) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.binary()), pa.array(phrases, pa.binary()), pa.array(lengths, pa.int32()),
-                                              pa.array(seen, pa.int64())], ["lang", "phrase", "n_words", "n"])
+                found, first, seen = np.unique(keys[left], return_index=True, return_counts=True)
+                for key, place, k in zip(found.tolist(), starts[left[first]].tolist(), seen.tolist(), strict=True):
+                    if key in held:
+                        held[key] += k
+                    else:
+                        held[key] = k
+                        named[key] = (chunk.langs[owners[place]], b" ".join(chunk.words[place:place + n]), n)
+            if len(held) > HELD_PHRASES:
+                yield counted(held, named)
+                held, named = {}, {}
+        yield counted(held, named)
+
+    def counted(held: dict, named: dict) -> pa.RecordBatch:
+        langs, phrases, lengths = zip(*named.values(), strict=True) if named else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(langs, pa.binary()), pa.array(phrases, pa.binary()), pa.array(lengths, pa.int32()),
+                                           pa.array(held.values(), pa.int64())], ["lang", "phrase", "n_words", "n"])
 
     return (docs.mapInArrow(count, "lang binary, phrase binary, n_words int, n long")
             .groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n")))
@@ -256,7 +274,9 @@ def score_phrases(counts: DataFrame, contained: int = CONTAINED) -> DataFrame:
     and score = floor(1000 a n / (l r)), in decimals of 38 digits.  Phrases that lie inside a longer
     one in ``contained`` % of their occurrences or more are left out.
     """
-    sizes = counts.where("n_words = 0").select("lang", F.col("n").alias("words"))
+    # One copy of a language's size for each share of its phrases, as one language may have most of them.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES)).alias("share")
+    sizes = (counts.where("n_words = 0").select("lang", F.col("n").alias("words"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share")))
     phrases = counts.where("n_words > 1").select("lang", "phrase", "n_words", F.col("n").alias("a"))
     parts = counts.where("n_words > 0").select("lang", F.col("phrase").alias("part"), F.col("n").alias("part_n"))
     tokens = F.split("phrase", " ")
@@ -268,7 +288,7 @@ def score_phrases(counts: DataFrame, contained: int = CONTAINED) -> DataFrame:
             .withColumns({"head": piece(F.lit(1), F.col("k")), "tail": piece(F.col("k") + 1, F.col("n_words") - F.col("k"))})
             .join(parts.withColumnsRenamed({"part": "head", "part_n": "l"}), ["lang", "head"])
             .join(parts.withColumnsRenamed({"part": "tail", "part_n": "r"}), ["lang", "tail"])
-            .join(sizes, "lang"))
+            .withColumn("share", share).join(sizes, ["lang", "share"]))
     exact = {c: F.col(c).cast("decimal(19,0)") for c in ("a", "words", "l", "r")}
     cuts = cuts.withColumns({"over": 1000 * (exact["a"] * exact["words"]), "under": exact["l"] * exact["r"]}).withColumn("score", F.expr("over div under"))
     scored = (cuts.groupBy("lang", "phrase", "a", F.col("words").alias("n"))
@@ -296,7 +316,7 @@ def mine_collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGES
     scored = score_phrases(frequent_phrases(texts, least, longest, **sizes).checkpoint(), contained)
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # First the best of each of many shares of a language, then the best of those.
-    shares = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
+    shares = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*order)
     best = scored.withColumn("rank", F.row_number().over(shares)).where(F.col("rank") <= top)
     return (best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
             .where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
