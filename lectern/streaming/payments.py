@@ -104,7 +104,7 @@ def check_payments(payments: DataFrame, installments: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries started inside keep their state in RocksDB, which this kind of state needs."""
     before = spark.conf.get(_PROVIDER, None)
     spark.conf.set(_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
@@ -131,5 +131,5 @@ def ingest_payments(payments: DataFrame, installments: DataFrame, store_root: st
 
     writer = (check_payments(payments, installments).writeStream.outputMode("append").foreachBatch(store)
               .option("checkpointLocation", checkpoint))
-    with _state_on_disk(payments.sparkSession):
+    with state_on_disk(payments.sparkSession):
         return (writer.trigger(availableNow=True) if available_now else writer).start()

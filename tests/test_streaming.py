@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lectern.plans import admission, loading
 from lectern.sources import SPECS, read_raw
-from lectern.streaming import admissions, payments, totals
+from lectern.streaming import admissions, alerts, payments, totals
 
 
 def _write_source(df, folder, chunks):
@@ -178,3 +178,21 @@ def test_students_barred_are_listed_once_for_many_micro_batches(spark, odd_root,
     for batch_id, batch in enumerate(read_raw(spark, odd_root, "enrollments").randomSplit([1.0] * 3, seed=3)):
         sink(batch, batch_id)
     assert len(listed) == 1
+
+
+@pytest.mark.parametrize("chunks", [1, 4])
+def test_alerts_do_not_depend_on_the_cut(spark, odd_root, tmp_path, chunks):
+    pay, inst = read_raw(spark, odd_root, "payments"), read_raw(spark, odd_root, "installments")
+    _write_source(pay, str(tmp_path / "src"), chunks)
+    stream = alerts.overdue_alerts(_stream(spark, str(tmp_path / "src"), "payments"), inst)
+    alerts.write_alerts(stream, str(tmp_path / "alerts"), str(tmp_path / "ck")).awaitTermination()
+    got = alerts.read_alerts(spark, str(tmp_path / "alerts"))
+    last = pay.agg(F.max("created_at")).first()[0]
+    at = F.date_add("due_on", 3).cast("timestamp")
+    bills = inst.distinct().where("amount is not null").withColumn("alert_at", at).where(F.col("alert_at") <= F.lit(last))
+    paid = (pay.distinct().select("installment_id", "created_at", "amount_paid").join(bills.select("installment_id", "alert_at"), "installment_id")
+            .where("created_at < alert_at").groupBy("installment_id").agg(F.sum("amount_paid").alias("paid")))
+    want = (bills.join(paid, "installment_id", "left").withColumn("missing", (F.col("amount") - F.coalesce("paid", F.lit(0))).cast("decimal(21,2)"))
+            .where("missing > 0").select("installment_id", "contract_id", "due_on", "alert_at", "missing"))
+    assert want.count() > 0
+    _same(got, want)
