@@ -8,11 +8,13 @@ paragraphs held out from training.  Paragraphs are read in overlapping spans of
 several lengths, as a short notice may stand anywhere in a long one.  A span that
 looks like a licence counts only if its surroundings hold enough of a notice's
 phrases, or if it consists of a family's phrases itself, as a line of a wrapped
-notice does.
+notice does.  Between near families, whose notices share most phrases and whose terms
+differ, the words that name the terms decide.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,6 +65,10 @@ NOTICES = {
         "Licensed under the Mozilla Public License, version 2.0.",
     ],
 }
+#: Words that make a GNU notice one of a stricter or laxer kind, whatever the rest of it looks like.
+GNU_KINDS = (("AGPL", rb"\b(affero|agpl)"), ("LGPL", rb"\b(lesser general|library general|lgpl)"))
+#: Terms that a Creative Commons notice adds to attribution, in the order in which they are written.
+CREATIVE_COMMONS_TERMS = (("-NC", rb"\bnon ?commercial|\bnc\b"), ("-ND", rb"\bno ?deriv|\bnd\b"), ("-SA", rb"\bshare ?alike|\bsa\b"))
 FAMILIES = ["unknown", *NOTICES]
 BUCKETS = 1 << 14
 #: Copies of each notice, and corpus paragraphs, to learn from; as many paragraphs again are held out.
@@ -154,6 +160,16 @@ def _similarity(notices: list[np.ndarray], around: np.ndarray, inside: np.ndarra
     return max(most, float(np.isin(inside, np.concatenate(notices)).mean())) if len(inside) else most
 
 
+def exact_family(family: str, words: list[bytes]) -> str:
+    """The member of a group of near families that the notice's own words name."""
+    text = b" ".join(words)
+    if family.startswith("CC-BY"):
+        return "CC-BY" + "".join(term for term, pattern in CREATIVE_COMMONS_TERMS if re.search(pattern, text))
+    if family.endswith("GPL"):
+        return next((kind for kind, pattern in GNU_KINDS if re.search(pattern, text)), "GPL")
+    return family
+
+
 def find_notices(model: dict, text: bytes | None, overlap: float) -> list[tuple[int, str, float, float]]:
     """(paragraph, family, probability, similarity) of the paragraphs that hold a licence notice."""
     paragraphs = [plain_words(p) for p in (text or b"").split(b"\n")]
@@ -161,7 +177,8 @@ def find_notices(model: dict, text: bytes | None, overlap: float) -> list[tuple[
     spans = [(k, offsets[k] + start, offsets[k] + end) for k, words in enumerate(paragraphs) for start, end in spans_of(len(words))]
     if not spans:
         return []
-    hashes = hash_words([w for words in paragraphs for w in words])
+    every = [w for words in paragraphs for w in words]
+    hashes = hash_words(every)
     chances = family_chances(model, _features(hashes), np.array(spans)[:, 1:])
     found: dict[int, tuple[float, float, str]] = {}
     for s in np.flatnonzero(1 - chances[:, 0] >= model["least"]).tolist():
@@ -175,6 +192,8 @@ def find_notices(model: dict, text: bytes | None, overlap: float) -> list[tuple[
         best = max((_similarity(notices, around, inside), float(chance), family)
                    for notices, chance, family in zip(model["phrases"], chances[s, 1:], NOTICES, strict=True))
         if best[0] >= overlap:
+            near = every[max(offsets[k], start - SPANS[0]):min(offsets[k + 1], end + SPANS[0])]
+            best = (*best[:2], exact_family(best[2], near))
             found[k] = max(found.get(k, best), best)
     return [(k, family, chance, same) for k, (same, chance, family) in sorted(found.items())]
 
