@@ -24,7 +24,7 @@ D = dt.date(2025, 2, 1)
 def store(spark, tmp_path):
     root = str(tmp_path / "store")
     tables = {
-        "people": [(1, "Ilda Prates", D, "11122233344", "ana@example.org", None, None, T0)],
+        "people": [(1, "Ilda Prates", D, "70481936250", "ana@example.org", None, None, T0)],
         "students": [(10, 1, "M-77-031", "ativo", D, T0)],
         "courses": [(1, "Oceanografia", 9, T0)],
         "subjects": [(5, "Ondas e Marés", 66, 1)],
@@ -41,7 +41,7 @@ def _people(spark, rows):
 
 
 def test_atomic_append_refuses_the_whole_batch(spark, store):
-    batch = _people(spark, [(2, "Bia", "2001-01-01", "11122233344 ", "bia@example.org", None, None, T0),
+    batch = _people(spark, [(2, "Bia", "2001-01-01", "70481936250 ", "bia@example.org", None, None, T0),
                             (3, "Caio", "2001-01-02", "99988877766", "caio@example.org", None, None, T0)])
     tagged = appending.append_batch(spark, store, "people", batch, atomic=True)
     rules = {r["person_id"]: r["rule"] for r in tagged.collect()}
@@ -50,7 +50,7 @@ def test_atomic_append_refuses_the_whole_batch(spark, store):
 
 
 def test_quarantine_append_keeps_the_good_rows(spark, store):
-    batch = _people(spark, [(2, "Bia", "2001-01-01", "11122233344", "bia@example.org", None, None, T0),
+    batch = _people(spark, [(2, "Bia", "2001-01-01", "70481936250", "bia@example.org", None, None, T0),
                             (3, "Caio", "2001-02-30", "99988877766", "caio@example.org", None, None, T0),
                             (4, "Duda", "2001-01-03", "55544433322", "ANA@example.org", None, None, T0),
                             (5, "Eva", "2001-01-04", "12312312312", "eva@example.org", None, None, T0)])
