@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from lectern.plans import academic, admission, billing, journeys, quality, reports, settlement
+from lectern.plans import academic, admission, billing, dashboard, history, journeys, quality, reports, settlement
 from lectern.plans.sql import reference_sql
 from tests.compare import assert_same_rows
 
-MODULES = (reports, academic, billing, quality, admission, settlement, journeys)
+MODULES = (reports, academic, billing, quality, admission, settlement, journeys, dashboard, history)
 
 
 def _job(name):
