@@ -153,7 +153,8 @@ def _scan_and_clean(docs: DataFrame, window: int, group: int) -> tuple[DataFrame
     docs = docs.select("doc_id", "text")
     scanned = stored(docs.mapInArrow(_scan(window), "doc_id long, n_words long, sha256 string, keys array<long>"), "passages")
     places = scanned.select("doc_id", F.posexplode("keys").alias("place", "key"))
-    again = places.groupBy("key").count().where("count > 1").select("key")
+    # Written out, so that the join has shuffles of its own and Spark can split a phrase that very many texts share.
+    again = stored(places.groupBy("key").count().where("count > 1").select("key"), "passages")
     chosen = (places.join(again, "key").groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("chosen")))
     suspects = stored(docs.join(chosen, "doc_id"), "passages")
 
@@ -168,7 +169,7 @@ def _scan_and_clean(docs: DataFrame, window: int, group: int) -> tuple[DataFrame
     if crowded.limit(1).count():
         unfolded = stored(different.join(crowded, "key").select("digest", "body")
                           .mapInArrow(_whole_windows(window), "digest binary, place int, prefix binary"), "passages")
-        met = unfolded.groupBy("prefix").count().where("count > 1").select("prefix")
+        met = stored(unfolded.groupBy("prefix").count().where("count > 1").select("prefix"), "passages")
         masks = masks.unionByName(unfolded.join(met, "prefix").groupBy("digest")
                                   .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("mask")))
     # Every window of a segment that occurs twice as a whole repeats.
@@ -203,8 +204,9 @@ def find_repeated_passages(docs: DataFrame, window: int = WINDOW, group: int = G
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, group: int = GROUP) -> DataFrame:
     """The documents without repeated passages; a text that loses words keeps the rest, joined by single spaces."""
     cleaned = _scan_and_clean(docs, window, group)[1].select("doc_id", "kept_text")
-    return (docs.join(cleaned, "doc_id", "left")
-            .withColumn("text", F.coalesce("kept_text", "text")).select(docs.columns))
+    text = F.coalesce(cleaned["kept_text"], docs["text"]).alias("text")
+    return (docs.join(cleaned, docs["doc_id"] == cleaned["doc_id"], "left")
+            .select(*[text if c == "text" else docs[c] for c in docs.columns]))
 
 
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
