@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from lectern.llm.words import read_table, stored
 
 RATIO, LEAST_PAGES = 0.2, 5
-#: Groups that a host's pages are dealt into for the last join, each with its own copy of the host's array.
-GROUPS = 32
+#: A host's pages are dealt into groups for the last join, each with its own copy of the host's array.
+#: There are as many groups as keep any host's below GROUP_PAGES on average, and LEAST_GROUPS at least.
+GROUP_PAGES, LEAST_GROUPS = 500, 32
 
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 _INLINE = r"(?i)</?(?:a|abbr|b|cite|code|em|i|q|s|small|span|strong|sub|sup|u)(?:\s[^>]*)?>"
@@ -49,12 +50,14 @@ def drop_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int =
     common = (pages.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(F.count("*").alias("holders"))
               .join(totals, F.col("host").eqNullSafe(F.col("of")))
               .where(F.col("holders") > ratio * F.col("pages"))
-              .groupBy("of").agg(F.collect_set("line").alias("common"))
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1)))))
+              .groupBy("of").agg(F.collect_set("line").alias("common")))
     kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda line: ~F.array_contains("common", F.xxhash64(line))))
-    dealt = pages.withColumn("group", F.pmod(F.xxhash64("page_id"), F.lit(GROUPS)))
-    return (dealt.join(common, F.col("host").eqNullSafe(F.col("of")) & (F.col("group") == F.col("part")), "left")
+    dealt = pages.withColumn("group", F.pmod(F.xxhash64("page_id"), F.lit(max(LEAST_GROUPS, pages.count() // GROUP_PAGES))))
+    # Only groups that a host has pages in get a copy, so there are never more copies than pages.
+    copies = (dealt.select("host", F.col("group").alias("part")).distinct().join(common, F.col("host").eqNullSafe(F.col("of")))
+              .select("of", "part", "common"))
+    return (dealt.join(copies, F.col("host").eqNullSafe(F.col("of")) & (F.col("group") == F.col("part")), "left")
             .withColumn("kept", kept)
             .select("page_id", "host", F.size("lines").cast("long").alias("n_lines"),
                     (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"), F.array_join("kept", "\n").alias("text")))
