@@ -130,14 +130,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
 def write_out_mix(docs: DataFrame, **parameters) -> DataFrame:
     """The mix itself: each document as often as it is taken, always whole.
 
-    Adds ``repeat`` (1 for a document's first appearance).  Where a shard's quota ends
-    inside a document, that document appears once more if at least half of it is taken.
+    Adds ``repeat`` (1 for a document's first appearance), or ``repeat_`` where the documents
+    have a column of that name.  Where a shard's quota ends inside a document, that document
+    appears once more if at least half of it is taken.
     """
     times = F.floor((2 * F.col("taken") + F.col("size")) / (2 * F.col("size"))).cast("int")
     taken = (mix_sources(docs, **parameters).where("taken > 0")
              .select(F.col("doc_id").alias("_id"), times.alias("_times")).where("_times > 0").dropDuplicates(["_id"]))
-    return (docs.join(taken, F.col("doc_id") == F.col("_id"))
-            .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.col("_times")))).drop("_id", "_times"))
+    repeat = "repeat_" if "repeat" in docs.columns else "repeat"
+    return (docs.join(taken, docs["doc_id"] == taken["_id"])
+            .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), taken["_times"])).alias(repeat)))
 
 
 def source_mixing_job(spark: SparkSession, root: str) -> DataFrame:
