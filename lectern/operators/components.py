@@ -6,7 +6,8 @@ smallest node, in a logarithmic number of rounds however long the chains.
 Edges are checkpointed after every round, so lineage stays short and a lost
 executor recomputes one round, not the whole loop.  A node of very high degree
 only meets aggregates (map-side combined) and equi-joins that adaptive
-execution splits when skewed.
+execution splits when skewed.  It can do so because the smallest neighbours are
+checkpointed first: a join right after their aggregation would share its shuffle.
 """
 
 from __future__ import annotations
@@ -24,14 +25,14 @@ def _orient(edges: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     # Every node's smallest neighbour-or-self; larger neighbours are re-linked to it.
     sym = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    mins = sym.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+    mins = sym.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m")).checkpoint()
     return _orient(sym.where(F.col("v") > F.col("u")).join(mins, "u")
                    .select(F.col("v").alias("src"), F.col("m").alias("dst")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     # Every node and its smaller neighbours are re-linked to the smallest of them.
-    mins = e.groupBy("u").agg(F.min("v").alias("m"))
+    mins = e.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     linked = e.join(mins, "u")
     return _orient(linked.select(F.col("v").alias("src"), F.col("m").alias("dst"))
                    .unionByName(linked.select(F.col("u").alias("src"), F.col("m").alias("dst"))))
@@ -50,11 +51,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 
     ``nodes`` has column ``node``; ``edges`` has columns ``src`` and ``dst``.
     """
-    e = _orient(edges).checkpoint(eager=True)
+    e = _orient(edges).checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        e = _small_star(_large_star(e).checkpoint()).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     centre = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
