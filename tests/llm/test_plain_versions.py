@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from lectern.llm import repeated_passages, site_boilerplate, source_mixing
+from lectern.llm import language_model, repeated_passages, site_boilerplate, source_mixing
 
 
 @pytest.mark.parametrize("group_pages", [3, 500])
@@ -45,3 +47,20 @@ def test_mix_keeps_clashing_columns(spark):
     assert got.columns == [*docs.columns, "repeat_"]
     rows = got.collect()
     assert rows and all(r["_id"] == -r["doc_id"] and r["repeat"] == "r" and r["repeat_"] >= 1 for r in rows)
+
+
+def test_word_counts_of_the_language_model_equal_plain_counting(spark):
+    draw = random.Random(8)
+    words = ["River", "river", "é", "mill", "a", "b,", "ÀB", *[f"rare{i}" for i in range(60)]]
+    rows = [(i, draw.choice([" ", "\n\t"]).join(draw.choices(words, k=draw.randrange(30)))) for i in range(80)]
+    rows += [(100, None), (101, ""), (102, " ".join(draw.choices(words, k=50_000)))]
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tokens = {i: [*(t or "").translate(lower).split(), None] for i, t in rows}
+    held_out = {i: zlib.crc32(str(i).encode()) % 10 == 0 for i in tokens}
+    counts = Counter(w for i, ws in tokens.items() if not held_out[i] for w in ws)
+    total, kinds = sum(counts.values()), len(counts)
+    got = {r["doc_id"]: r for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got.keys() == tokens.keys() and any(held_out.values())
+    for i, ws in tokens.items():
+        assert (got[i]["held_out"], got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (held_out[i], len(ws), sum(w in counts for w in ws), total)
+        assert got[i]["base_score"] == pytest.approx(sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in ws))
