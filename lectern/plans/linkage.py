@@ -1,8 +1,10 @@
 """People registered twice despite typing errors, found by probabilistic record linkage.
 
 Registrations that agree on one of a few keys are compared.  The keys survive common slips:
-digits in another order leave their sorted digits the same, and a letter left out at the
-start of a name leaves its later words.  A pair's name, birth date and tax number each agree
+digits in another order leave their sorted digits the same, two wrong digits leave a third of
+a tax number as it was, and a letter left out of a first name leaves its later words and its
+first or last two letters.  Each key joins enough of these to stay rare among millions of
+people, so that strangers seldom share one.  A pair's name, birth date and tax number each agree
 fully, nearly or not at all.  How often each happens between strangers is counted on pairs
 formed at random; how often between registrations of one person is learned from the compared
 pairs by expectation-maximisation, which needs only the 27 counts of the possible outcomes.
@@ -10,6 +12,9 @@ pairs by expectation-maximisation, which needs only the 27 counts of the possibl
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,20 +27,24 @@ def _sorted_digits(c: str) -> Column:
     return F.array_join(F.array_sort(F.regexp_extract_all(c, F.lit("[0-9]"), F.lit(0))), "")
 
 
-def _keys() -> Column:
-    """Keys on which two registrations of one person are likely to agree; null without the values they need."""
-    words = F.split(F.lower(F.trim("name")), r"\s+")
-    later = F.when(F.size(words) > 1, F.array_join(F.slice(words, 2, F.size(words)), " "))
-    last = F.element_at(words, -1)
+def _with_keys(people: DataFrame) -> DataFrame:
+    """Adds ``keys``, on which two registrations of one person are likely to agree; those with missing values are left out."""
     # A number of one repeated digit is a placeholder that many people share.
-    digits, born = (F.when(~_sorted_digits(c).rlike(r"^(\d?)\1*$"), _sorted_digits(c)) for c in ("cpf", "birth_date"))
-    return F.array_compact(F.array(F.concat(F.lit("a"), digits, F.lit("/"), born), F.concat(F.lit("b"), digits, F.lit("/"), last),
-                                   F.concat(F.lit("c"), born, F.lit("/"), later)))
+    digits = {f"_{c}": F.when(~F.col(f"_{c}").rlike(r"^(\d?)\1*$"), F.col(f"_{c}")) for c in ("cpf", "birth_date")}
+    parts = (people.withColumns({"_words": F.split(F.lower(F.trim("name")), r"\s+"), "_number": F.regexp_replace("cpf", "[^0-9]", ""),
+                                 "_cpf": _sorted_digits("cpf"), "_birth_date": _sorted_digits("birth_date")})
+             .withColumns({**digits, "_given": F.get("_words", F.lit(0)), "_last": F.element_at("_words", -1),
+                           "_later": F.when(F.size("_words") > 1, F.array_join(F.slice("_words", 2, F.size("_words")), " "))}))
+    born_later = (F.col("_birth_date"), F.col("_later"))
+    kinds = [(F.col("_cpf"), F.col("_birth_date")), *[(F.col("_cpf"), F.col("_last"), F.substring("_number", start, 4)) for start in (1, 5, 9)],
+             (*born_later, F.substring("_given", 1, 2)), (*born_later, F.substring("_given", -2, 2))]
+    keys = [F.when(reduce(and_, [v.isNotNull() for v in values]), F.xxhash64(F.lit(i), *values)) for i, values in enumerate(kinds)]
+    return parts.withColumn("keys", F.array_compact(F.array(*keys))).select(*people.columns, "keys")
 
 
 def _agreement(field: str) -> Column:
     """2 if equal, 1 if one or two characters differ, 0 otherwise or if a value is missing."""
-    a, b = F.lower(F.trim(f"a.{field}")), F.lower(F.trim(f"b.{field}"))
+    a, b = F.col(f"a.{field}"), F.col(f"b.{field}")
     near = F.levenshtein(a, b, 2) >= 0
     return F.when(a == b, 2).when(near, 1).otherwise(0).alias(field)
 
@@ -69,11 +78,13 @@ def likely_same_people(people: DataFrame, least: float = 0.5) -> DataFrame:
     Returns person_a < person_b and p_same.  Only name, birth_date and cpf decide; values
     that are missing agree with nothing.
     """
-    rows = people.select("person_id", *FIELDS, _keys().alias("keys")).checkpoint()
-    record = F.struct("person_id", *FIELDS)
+    written = F.xxhash64(*[F.coalesce(c, F.lit("\0")) for c in FIELDS])
+    rows = (_with_keys(people.select("person_id", *FIELDS))
+            .select("person_id", written.alias("written"), *[F.lower(F.trim(c)).alias(c) for c in FIELDS], "keys").checkpoint())
+    record = F.struct("person_id", "written", *FIELDS)
     keyed = rows.select(F.explode("keys").alias("key"), record.alias("r"))
     pairs = (keyed.withColumnRenamed("r", "a").join(keyed.withColumnRenamed("r", "b"), "key")
-             .where("a.person_id < b.person_id").dropDuplicates(["a", "b"]))
+             .where("a.person_id < b.person_id"))
     # Strangers: neighbours in an order that has nothing to do with who they are.
     shuffled = Window.partitionBy(F.pmod(F.xxhash64("person_id"), F.lit(1024))).orderBy(F.xxhash64("person_id", F.lit(1)), "person_id")
     strangers = rows.select(record.alias("a"), F.lead(record).over(shuffled).alias("b")).where("b is not null")
@@ -84,7 +95,10 @@ def likely_same_people(people: DataFrame, least: float = 0.5) -> DataFrame:
             counts[tuple(levels)] = n
         return counts
 
-    compared = pairs.select(F.col("a.person_id").alias("person_a"), F.col("b.person_id").alias("person_b"), *map(_agreement, FIELDS)).checkpoint()
+    # Pairs that share several keys count once; only numbers are kept of each.
+    sides = [F.col(f"{side}.{c}").alias(f"{c}_{side}") for c in ("person_id", "written") for side in "ab"]
+    compared = (pairs.select(*sides, *map(_agreement, FIELDS)).distinct()
+                .select(F.col("person_id_a").alias("person_a"), F.col("person_id_b").alias("person_b"), *FIELDS).checkpoint())
     probability = learn_agreement(outcomes(compared), outcomes(strangers.select(*map(_agreement, FIELDS))), rows.count())
     table = F.array(*[F.lit(float(p)) for p in probability.ravel()])
     return (compared.withColumn("p_same", F.get(table, 9 * F.col("name") + 3 * F.col("birth_date") + F.col("cpf")))

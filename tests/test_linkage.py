@@ -28,6 +28,15 @@ def test_slips_are_found_and_namesakes_are_not(spark):
     assert len(true) >= 0.95 * len(copies) and len(true) >= 0.95 * len(pairs)
 
 
+def test_strangers_with_common_names_and_like_digits_are_seldom_compared(spark):
+    draw = random.Random(9)
+    rows = [(i, f"{draw.choice('ABCDEFGHIJ')}{draw.choice('aeiou')}{draw.choice(('na', 'lio', 'ra'))} Silva", f"19{draw.randint(60, 99)}-{draw.randint(1, 12):02}-{draw.randint(1, 28):02}",
+             "".join(draw.sample("01234567899", 11))) for i in range(1, 1001)]
+    keyed = linkage._with_keys(spark.createDataFrame(rows, "person_id long, name string, birth_date string, cpf string"))
+    sizes = keyed.selectExpr("explode(keys) as key").groupBy("key").count().collect()
+    assert sum(r["count"] * (r["count"] - 1) // 2 for r in sizes) < 5 * len(rows)
+
+
 def test_linkage_of_nobody(spark):
     assert linkage.likely_same_people(spark.createDataFrame([], "person_id long, name string, birth_date string, cpf string")).count() == 0
 
