@@ -26,6 +26,8 @@ HEAVY_SUPPORT = 0.01
 HEAVY_ERROR = 0.005
 #: Values that the frequent-items sketch tracks; counts are off by at most 3.5 / TRACKED of all rows.
 TRACKED = 8192
+#: Assignments that one task merges; each brings a sketch of up to 16 KB.
+LINKS_PER_TASK = 4096
 
 
 def approx_distinct_students_per_subject(enrollments: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
@@ -66,13 +68,16 @@ def approx_students_per_teacher(assignments: DataFrame, enrollments: DataFrame,
     One HLL sketch per subject is built from enrollments, then each teacher's
     subjects' sketches are merged.  A subject taught by many teachers (the
     common-core seminar) hands each of them one small sketch instead of all of
-    its enrollment rows, so nothing is paired row by row.
+    its enrollment rows, so nothing is paired row by row.  Every task gets the
+    sketches of the subject catalog once, and merges them for its own teachers;
+    what is shuffled for an assignment is its two ids.
     """
     per_subject = (enrollments.where(F.col("subject_id").isNotNull() & F.col("student_id").isNotNull())
                    .groupBy("subject_id").agg(F.hll_sketch_agg(F.col("student_id"), lg_k).alias("_sketch")))
+    tasks = 1 + assignments.count() // LINKS_PER_TASK
     links = (assignments.where(F.col("teacher_id").isNotNull() & F.col("subject_id").isNotNull())
-             .select("teacher_id", "subject_id").distinct())
-    merged = (links.join(per_subject, "subject_id", "left")
+             .select("teacher_id", "subject_id").repartition(tasks, "teacher_id").distinct())
+    merged = (links.join(F.broadcast(per_subject), "subject_id", "left")
               .groupBy("teacher_id")
               .agg(F.count(F.lit(1)).alias("n_subjects"), F.hll_union_agg("_sketch").alias("_u")))
     return merged.select("teacher_id", "n_subjects",
