@@ -90,12 +90,28 @@ def _key_text(columns: list[str]):
     return F.concat_ws("/", *[F.col(c).cast("string") for c in columns])
 
 
+#: Rows whose keys one task counts.
+ROWS_PER_TASK = 500_000
+
+
+def _row_digest(df: DataFrame):
+    """A 64-bit number that tells rows with one key apart; a null counts as a value of its own."""
+    return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+
+
 def primary_key_conflicts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Primary-key values held by two or more distinct rows, in every table."""
+    """Primary-key values held by two or more distinct rows, in every table.
+
+    Rows travel as their key and a digest, so wide rows take no more memory than narrow ones,
+    and the number of tasks follows the number of rows.
+    """
     frames = []
     for t in LOAD_TABLES:
         key = list(SPECS[t].own_id)
-        rows = tables[t].distinct().where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
+        tasks = 1 + tables[t].count() // ROWS_PER_TASK
+        rows = (tables[t].where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
+                .select(*key, _row_digest(tables[t]).alias("_row"))
+                .repartition(tasks, *key, "_row").distinct().repartition(tasks, *key))
         frames.append(rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows"))
                       .where(F.col("n_rows") >= 2)
                       .select(F.lit(t).alias("table_name"), _key_text(key).alias("key_value"), "n_rows"))
