@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COLLATION = "UNICODE_CI_AI_RTRIM"
 
+_ACCENTED, _PLAIN = "áàâãäéèêëíìîïóòôõöúùûüçñ", "aaaaaeeeeiiiiooooouuuucn"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,6 +27,29 @@ def ci(c: Column | str) -> Column:
     return F.collate(_col(c), COLLATION)
 
 
+def plain_spelling(c: Column | str) -> Column:
+    """The lower-case ASCII text that equals the value under the collation; null where none is found.
+
+    Two values with a plain spelling are equal under the collation exactly when their plain
+    spellings are the same text.
+    """
+    plain = F.translate(_col(c), _ACCENTED + _ACCENTED.upper(), _PLAIN + _PLAIN.upper())
+    return F.when(~plain.rlike("[^ -~]") & ((plain == _col(c)) | (ci(plain) == ci(c))), F.lower(F.rtrim(plain)))
+
+
+def grouping_keys(df: DataFrame, columns: Iterable[str]) -> dict[str, Column]:
+    """For each text column of ``df``, an expression that is equal where values are equal under the collation.
+
+    Grouping collated text sorts it with slow comparisons.  A column whose values all have a
+    plain spelling is grouped by that instead, which takes one pass over the column to find out.
+    """
+    columns = list(dict.fromkeys(columns))
+    if not columns:
+        return {}
+    others = df.agg(*[F.count_if(F.col(c).isNotNull() & plain_spelling(c).isNull()) for c in columns]).first()
+    return {c: ci(c) if n else plain_spelling(c) for c, n in zip(columns, others)}
+
+
 def ci_equals(c: Column | str, text: str) -> Column:
     """True when the value equals ``text`` under the collation; null for a null value."""
     return ci(c) == F.lit(text)

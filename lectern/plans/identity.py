@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.functions import ci, digits_only
+from lectern.functions import digits_only, grouping_keys
 from lectern.operators.components import connected_components
 from lectern.sources import read_raw
 
@@ -33,7 +33,7 @@ def person_identity_clusters(people: DataFrame) -> DataFrame:
     cpf = digits_only("cpf")
     links = reduce(DataFrame.unionByName, [
         _star_links(people, F.when(cpf != "", cpf)),
-        _star_links(people, ci("email")),
+        _star_links(people, grouping_keys(people, ["email"])["email"]),
     ])
     nodes = people.select(F.col("person_id").alias("node")).where(F.col("node").isNotNull())
     comp = connected_components(nodes, links)

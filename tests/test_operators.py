@@ -211,3 +211,23 @@ def test_students_per_teacher_within_five_percent(spark, odd_root):
         n_subjects, n_students = exact[r["teacher_id"]]
         assert r["n_subjects"] == n_subjects
         assert abs(r["n_students_est"] - n_students) <= 0.05 * n_students
+
+
+def test_plain_spellings_are_equal_exactly_where_values_are(spark):
+    from lectern.functions import ci, grouping_keys, plain_spelling
+
+    # Every printable ASCII character between two letters, and texts that differ in case, accents or spaces only.
+    texts = [f"a{chr(n)}b" for n in range(32, 127)] + ["ab", "", " ", "Ana ", "ÁNA", " ana", "ana", "ação", "ACAO", "a\n", "a", "straße", "strasse", "\uff41", "Ünal", "unal"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    rows = df.select("s", plain_spelling("s").alias("p"))
+    pairs = rows.alias("x").crossJoin(rows.alias("y")).select((ci("x.s") == ci("y.s")).alias("same"), (F.col("x.p") == F.col("y.p")).alias("plain"))
+    assert pairs.where("plain is not null and same != plain").count() == 0
+    assert rows.where("p is null and s in ('ação', 'ÁNA', 'Ünal', 'a?b')").count() == 0
+
+    def groups(d):
+        return sorted(r["count"] for r in d.groupBy(grouping_keys(d, ["s"])["s"].alias("k")).count().collect())
+
+    assert groups(df) == sorted(r["count"] for r in df.groupBy(ci("s").alias("k")).count().collect())
+    known = df.where("s in ('Ana ', 'ÁNA', 'ana', 'ação', 'ACAO')")
+    assert groups(known) == [2, 3]
+    assert "SortAggregate" not in known.groupBy(grouping_keys(known, ["s"])["s"].alias("k")).count()._jdf.queryExecution().executedPlan().toString()
