@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.functions import ci, iso_date, label_of, text_length, utc_timestamp
+from lectern.functions import grouping_keys, iso_date, label_of, text_length, utc_timestamp
 from lectern.operators.firstwins import mark_sole_earliest
 from lectern.session import new_workspace
 from lectern.sources import LOAD_ORDER, SPECS, TableSpec, read_raw, read_stored, table_path
@@ -89,8 +89,8 @@ def apply_defaults(batch: DataFrame, spec: TableSpec, load_time=None) -> DataFra
     return batch.withColumns(fills).select(*spec.column_names) if fills else batch.select(*spec.column_names)
 
 
-def _unique_key_exprs(spec: TableSpec, key) -> dict[str, Column]:
-    return {f"_k{i}": (ci(c) if c in key.collated else F.col(c)) for i, c in enumerate(key.columns)}
+def _unique_key_exprs(key, collated: dict[str, Column]) -> dict[str, Column]:
+    return {f"_k{i}": (collated[c] if c in key.collated else F.col(c)) for i, c in enumerate(key.columns)}
 
 
 def check_rows(batch: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -127,11 +127,12 @@ def repeated_keys(checked: DataFrame, spec: TableSpec, stored: DataFrame | None
     if stored is not None and order is None:
         # Without an arrival order inside the batch, stored rows still come first.
         order = [F.col("_src")]
+    collated = grouping_keys(pool, [c for key in spec.unique_keys for c in key.collated])
     # Each key's winners come from the same pool, independently of the other keys.
     flags = []
     for key in spec.unique_keys:
         flag = f"_ok_{key.name}"
-        valid = mark_sole_earliest(valid, _unique_key_exprs(spec, key), order, flag, pool=pool)
+        valid = mark_sole_earliest(valid, _unique_key_exprs(key, collated), order, flag, pool=pool)
         flags.append((f"duplicate:{key.name}", ~F.col(flag)))
     return valid.select(ROW, _first_rule(flags).alias("_repeats")).where("_repeats is not null")
 
