@@ -73,8 +73,8 @@ def label_of(c: Column | str, labels: Iterable[str]) -> Column:
     input and for values that match no label.
     """
     labels = list(labels)
-    expr = F.when(ci_equals(c, labels[0]), F.lit(labels[0]))
-    for label in labels[1:]:
+    expr = F.when(_col(c).isin(labels), _col(c))  # spelled as declared: no slow comparison
+    for label in labels:
         expr = expr.when(ci_equals(c, label), F.lit(label))
     return expr
 

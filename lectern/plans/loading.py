@@ -10,13 +10,15 @@ breaks, or null when it is accepted:
    stored rows too when appending: a stored row always came first.
 
 After the first two steps the batch is written once, with a number for each row.
-The third step reads only keys from that copy and lists the rows that repeat one.
+The third step reads only keys from that copy and lists the rows that repeat one;
+arrival is compared only among rows whose key occurs more than once.
 Accepted rows go to the stored table; refused rows go to a quarantine table with
 the rule each broke.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -89,24 +91,35 @@ def apply_defaults(batch: DataFrame, spec: TableSpec, load_time=None) -> DataFra
     return batch.withColumns(fills).select(*spec.column_names) if fills else batch.select(*spec.column_names)
 
 
+def _all_present(columns: Iterable[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+
+
 def _unique_key_exprs(key, collated: dict[str, Column]) -> dict[str, Column]:
     return {f"_k{i}": (collated[c] if c in key.collated else F.col(c)) for i, c in enumerate(key.columns)}
 
 
 def check_rows(batch: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Each distinct batch row, numbered, with the first rule it breaks by itself or against its parents."""
-    parents = parents or {}
-    tagged = apply_defaults(batch, spec).distinct().withColumn(RULE, row_rules_broken(spec))
-    for fk in spec.foreign_keys:
-        parent = parents.get(fk.parent)
-        if parent is None:
-            continue
-        ids = (parent.select(*[F.col(p).alias(c) for p, c in zip(fk.parent_columns, fk.columns)])
-               .where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in fk.columns]))
-               .distinct().withColumn("_parent", F.lit(True)))
-        tagged = (tagged.join(ids, list(fk.columns), "left")
-                  .withColumn(RULE, F.coalesce(F.col(RULE), F.when(F.col("_parent").isNull(),
-                                                                  F.lit(f"foreign_key:{fk.parent}"))))
+    """Each distinct batch row, numbered, with the first rule it breaks by itself or against its parents.
+
+    Rows are shuffled once: they are dealt out by their first reference, where copies meet
+    each other as well as the parent.
+    """
+    rows = apply_defaults(batch, spec)
+    keys = [fk for fk in spec.foreign_keys if (parents or {}).get(fk.parent) is not None]
+    refs = {}
+    if keys:
+        # A row without a reference gets a number of its own, or all such rows would go to one task.
+        refs = {f"_ref{i}": F.coalesce(c, F.xxhash64(*spec.column_names)) for i, c in enumerate(keys[0].columns)}
+        rows = rows.withColumns(refs).repartition(*refs)
+    tagged = rows.distinct().withColumn(RULE, row_rules_broken(spec))
+    for fk in keys:
+        on = list(refs) if fk is keys[0] else list(fk.columns)
+        ids = (parents[fk.parent].select(*[F.col(p).alias(c) for p, c in zip(fk.parent_columns, on)])
+               .where(_all_present(on)).distinct().withColumn("_parent", F.lit(True)))
+        missing = F.col("_parent").isNull() | ~_all_present(fk.columns)
+        tagged = (tagged.join(ids, on, "left")
+                  .withColumn(RULE, F.coalesce(F.col(RULE), F.when(missing, F.lit(f"foreign_key:{fk.parent}"))))
                   .drop("_parent"))
     return tagged.select(*spec.column_names, RULE, F.monotonically_increasing_id().alias(ROW))
 
@@ -114,8 +127,10 @@ def check_rows(batch: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]
 def repeated_keys(checked: DataFrame, spec: TableSpec, stored: DataFrame | None = None) -> DataFrame:
     """(row number, rule) of the valid rows in ``checked`` that repeat a primary or unique key.
 
-    Only keys, arrival and row numbers are shuffled.
+    Each key's values are counted first.  Arrival is compared only among rows whose value occurs
+    twice or more; those values are written out, so that Spark knows how few they are.
     """
+    spark = checked.sparkSession
     needed = list(dict.fromkeys([c for key in spec.unique_keys for c in key.columns] + list(spec.arrival or [])))
     valid = checked.where(F.col(RULE).isNull()).select(ROW, *needed, F.lit(1).alias("_src"))
     pool = valid.drop(ROW)
@@ -128,13 +143,21 @@ def repeated_keys(checked: DataFrame, spec: TableSpec, stored: DataFrame | None
         # Without an arrival order inside the batch, stored rows still come first.
         order = [F.col("_src")]
     collated = grouping_keys(pool, [c for key in spec.unique_keys for c in key.collated])
+    path = new_workspace(spark, f"repeated-{spec.name}")
+    refused = [spark.range(0).select(F.col("id").alias(ROW), F.lit(0).alias("_key"))]
     # Each key's winners come from the same pool, independently of the other keys.
-    flags = []
-    for key in spec.unique_keys:
-        flag = f"_ok_{key.name}"
-        valid = mark_sole_earliest(valid, _unique_key_exprs(key, collated), order, flag, pool=pool)
-        flags.append((f"duplicate:{key.name}", ~F.col(flag)))
-    return valid.select(ROW, _first_rule(flags).alias("_repeats")).where("_repeats is not null")
+    for i, key in enumerate(spec.unique_keys):
+        exprs = _unique_key_exprs(key, collated)
+        (pool.select("_src", *[e.alias(k) for k, e in exprs.items()]).where(_all_present(exprs))
+         .groupBy(*exprs).agg(F.count(F.lit(1)).alias("_n"), F.max("_src").alias("_src"))
+         .where("_n > 1 and _src = 1").select(*exprs).write.parquet(f"{path}/{i}"))
+        repeated = spark.read.parquet(f"{path}/{i}")
+        if repeated.isEmpty():
+            continue
+        rows, rivals = (df.withColumns(exprs).join(repeated, list(exprs), "left_semi").drop(*exprs) for df in (valid, pool))
+        refused.append(mark_sole_earliest(rows, exprs, order, "_ok", pool=rivals).where(~F.col("_ok")).select(ROW, F.lit(i).alias("_key")))
+    rules = F.array(*[F.lit(f"duplicate:{key.name}") for key in spec.unique_keys])
+    return reduce(DataFrame.unionByName, refused).groupBy(ROW).agg(F.min("_key").alias("_key")).select(ROW, rules[F.col("_key")].alias("_repeats"))
 
 
 def _tagged(checked: DataFrame, repeats: DataFrame, spec: TableSpec) -> DataFrame:
