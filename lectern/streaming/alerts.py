@@ -6,7 +6,9 @@ read so far; as it passes an alert time, the timer raises the alert if money is
 Payments count by their own load time, so the alerts don't depend on how the stream
 is cut into micro-batches.
 
-State is kept for blocks of neighbouring installments, with one timer per block and day.
+State is kept for blocks of neighbouring installments, each with a timer for its next alert
+time.  Every call to the state waits for an answer, so a micro-batch makes a few per block,
+however many installments and days the block holds.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from lectern.streaming.admissions import BATCH, write_micro_batch
 from lectern.streaming.payments import state_on_disk
 
 GRACE_DAYS = 3
-_BLOCK_BITS = 10
+_BLOCK_BITS = 14
 _COLUMNS = ["installment_id", "contract_id", "due_day", "alert_at", "cents"]
 _ALERT = ", ".join(f"{c} long" for c in _COLUMNS)
 SCHEMA = "installment_id long, contract_id long, due_on date, alert_at timestamp, missing decimal(21,2)"
@@ -38,7 +40,8 @@ class WaitingInstallments(StatefulProcessor):
         self._rows = handle.getValueState("rows", "packed binary")
 
     def _waiting(self) -> np.ndarray:
-        return np.frombuffer(self._rows.get()[0], np.int64).reshape(-1, len(_COLUMNS)).copy() if self._rows.exists() else np.zeros((0, len(_COLUMNS)), np.int64)
+        kept = self._rows.get()
+        return np.frombuffer(kept[0] if kept else b"", np.int64).reshape(-1, len(_COLUMNS)).copy()
 
     def _keep(self, rows: np.ndarray) -> None:
         if len(rows):
@@ -46,11 +49,14 @@ class WaitingInstallments(StatefulProcessor):
         else:
             self._rows.clear()
 
+    def _wait_for_next(self, rows: np.ndarray) -> None:
+        if len(rows):
+            self._handle.registerTimer(int(rows[:, 3].min()) // 1000)
+
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         rows = np.concatenate([self._waiting(), initialState[_COLUMNS].to_numpy(np.int64)])
         self._keep(rows)
-        for at in np.unique(rows[:, 3]).tolist():
-            self._handle.registerTimer(at // 1000)
+        self._wait_for_next(rows)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         waiting = self._waiting()
@@ -67,8 +73,9 @@ class WaitingInstallments(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         waiting = self._waiting()
-        due = waiting[:, 3] // 1000 <= expiredTimerInfo.getExpiryTimeInMs()
+        due = waiting[:, 3] // 1000 <= timerValues.getCurrentWatermarkInMs()
         self._keep(waiting[~due])
+        self._wait_for_next(waiting[~due])
         yield pd.DataFrame(waiting[due & (waiting[:, 4] > 0)], columns=_COLUMNS)
 
     def close(self) -> None:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
 from lectern.plans import admission, loading
 from lectern.sources import SPECS, read_raw
@@ -196,3 +198,43 @@ def test_alerts_do_not_depend_on_the_cut(spark, odd_root, tmp_path, chunks):
             .where("missing > 0").select("installment_id", "contract_id", "due_on", "alert_at", "missing"))
     assert want.count() > 0
     _same(got, want)
+
+
+class _State:
+    """Stands in for the state of one key and notes every call."""
+
+    def __init__(self):
+        self.calls, self.value = [], None
+
+    def getValueState(self, name, schema):
+        return self
+
+    def registerTimer(self, at):
+        self.calls.append(("timer", at))
+
+    def exists(self):
+        self.calls.append("exists")
+        return self.value is not None
+
+    def get(self):
+        self.calls.append("get")
+        return self.value
+
+    def update(self, value):
+        self.calls.append("update")
+        self.value = value
+
+    def clear(self):
+        self.calls.append("clear")
+        self.value = None
+
+
+def test_alerts_keep_one_timer_for_all_days_of_a_block():
+    state, waiting = _State(), alerts.WaitingInstallments()
+    waiting.init(state)
+    days = pd.DataFrame({"installment_id": range(40), "contract_id": 1, "due_day": range(40), "alert_at": [(d + 3) * 1000 for d in range(40)], "cents": 5})
+    waiting.handleInitialState((0,), days, TimerValues(0, 0))
+    assert state.calls == ["get", "update", ("timer", 3)]
+    raised = pd.concat(waiting.handleExpiredTimer((0,), TimerValues(0, 32), ExpiredTimerInfo(3)))
+    assert raised["installment_id"].tolist() == list(range(30))
+    assert state.calls[3:] == ["get", "update", ("timer", 33)]
