@@ -7,7 +7,8 @@ and updates the state of the ids it names, so its cost doesn't grow with the sto
 and installments stored later are known from the next micro-batch on.
 
 State is kept for blocks of neighbouring ids, packed into one array each, so that
-executors handle a block at a time rather than a row.
+executors handle a block at a time rather than a row.  Every call to the state waits for
+an answer, so a block is large and is read and written once in a micro-batch.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from lectern.plans.loading import RULE, accepted_rows, rejected_rows, row_rules_
 from lectern.sources import SPECS, table_path
 from lectern.streaming.admissions import write_micro_batch
 
-_BLOCK_BITS = 10
+_BLOCK_BITS = 15
 _PASSED = "row string, rule string, installment_id long, payment_id long, arrived long"
 _COLUMNS = [c.split()[0] for c in _PASSED.split(", ")]
 #: Keeps microseconds while a row travels through the state as text.
@@ -40,11 +41,17 @@ class _IdBlock(StatefulProcessor):
         self._ids = handle.getValueState("ids", "packed binary")
 
     def seen(self) -> np.ndarray:
-        return np.frombuffer(self._ids.get()[0], np.int64) if self._ids.exists() else np.zeros(0, np.int64)
-
-    def add(self, ids: np.ndarray) -> None:
-        if len(ids):
-            self._ids.update((np.union1d(self.seen(), ids).astype(np.int64).tobytes(),))
+        kept = self._ids.get()
+        return np.frombuffer(kept[0] if kept else b"", np.int64)
+
+    def add(self, seen: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Store ``ids`` beside those ``seen`` before; returns both."""
+        if not len(ids):
+            return seen
+        every = np.union1d(seen, ids).astype(np.int64)
+        if len(every) > len(seen):
+            self._ids.update((every.tobytes(),))
+        return every
 
     def close(self) -> None:
         pass
@@ -56,9 +63,9 @@ class KnownInstallments(_IdBlock):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         every = pd.concat(list(rows), ignore_index=True)
         stored = every["row"].isna()
-        self.add(every.loc[stored, "installment_id"].to_numpy(np.int64))
+        known = self.add(self.seen(), every.loc[stored, "installment_id"].to_numpy(np.int64))
         payments = every[~stored].copy()
-        unknown = payments["rule"].isna() & ~payments["installment_id"].isin(self.seen())
+        unknown = payments["rule"].isna() & ~payments["installment_id"].isin(known)
         payments.loc[unknown, "rule"] = "foreign_key:installments"
         yield payments[_COLUMNS]
 
@@ -72,9 +79,10 @@ class FirstPayments(_IdBlock):
         arrivals = valid.groupby("payment_id")["arrived"]
         first = valid["arrived"] == arrivals.transform("min")
         sole = valid.assign(first=first).groupby("payment_id")["first"].transform("sum") == 1
-        accepted = first & sole & ~valid["payment_id"].isin(self.seen())
+        seen = self.seen()
+        accepted = first & sole & ~valid["payment_id"].isin(seen)
         every.loc[valid.index[~accepted], "rule"] = "duplicate:payment_id"
-        self.add(valid["payment_id"].to_numpy(np.int64))
+        self.add(seen, valid["payment_id"].to_numpy(np.int64))
         yield every[_COLUMNS]
 
 

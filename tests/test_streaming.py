@@ -238,3 +238,16 @@ def test_alerts_keep_one_timer_for_all_days_of_a_block():
     raised = pd.concat(waiting.handleExpiredTimer((0,), TimerValues(0, 32), ExpiredTimerInfo(3)))
     assert raised["installment_id"].tolist() == list(range(30))
     assert state.calls[3:] == ["get", "update", ("timer", 33)]
+
+
+def test_payment_ids_of_a_block_are_read_and_written_once():
+    state, ids = _State(), payments.FirstPayments()
+    ids.init(state)
+
+    def rules(*wanted):
+        rows = pd.DataFrame({"row": "{}", "rule": None, "installment_id": 1, "payment_id": wanted, "arrived": range(len(wanted))})
+        return pd.concat(ids.handleInputRows((0,), iter([rows]), TimerValues()))["rule"].notna().tolist()
+
+    assert rules(1, 2, 2) == [False, False, True]
+    assert rules(2, 3) == [True, False]
+    assert state.calls == ["get", "update"] * 2
