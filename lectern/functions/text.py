@@ -34,7 +34,8 @@ def plain_spelling(c: Column | str) -> Column:
     spellings are the same text.
     """
     plain = F.translate(_col(c), _ACCENTED + _ACCENTED.upper(), _PLAIN + _PLAIN.upper())
-    return F.when(~plain.rlike("[^ -~]") & ((plain == _col(c)) | (ci(plain) == ci(c))), F.lower(F.rtrim(plain)))
+    return (F.when(~_col(c).rlike("[^ -~]"), F.lower(F.rtrim(_col(c))))  # most values: nothing to translate
+            .when(~plain.rlike("[^ -~]") & (ci(plain) == ci(c)), F.lower(F.rtrim(plain))))
 
 
 def grouping_keys(df: DataFrame, columns: Iterable[str]) -> dict[str, Column]:

@@ -39,3 +39,12 @@ def test_rows_without_a_reference_are_spread_over_tasks(spark, no_broadcast):
     rows = checked.select("rule", F.spark_partition_id().alias("task")).collect()
     assert {r["rule"] for r in rows} == {"required:student_id"}
     assert len(rows) == 1000 and len({r["task"] for r in rows}) > 1
+
+
+def test_whole_rows_stay_in_place_when_few_references_are_unknown(spark):
+    students = spark.range(50).selectExpr("id student_id")
+    contracts = _contracts(spark, "id % 100")
+    checked = loading.check_rows(contracts.unionByName(contracts.where("contract_id < 60")), SPECS["contracts"], {"students": students})
+    assert "Exchange hashpartitioning" not in checked._jdf.queryExecution().executedPlan().toString()
+    tagged = loading.validate(contracts.unionByName(contracts.where("contract_id < 60")), SPECS["contracts"], {"students": students})
+    assert {r["rule"]: r["count"] for r in tagged.groupBy("rule").count().collect()} == {None: 500, "foreign_key:students": 500}
