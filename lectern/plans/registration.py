@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.functions import ci
+from lectern.functions import grouping_keys
 from lectern.operators.dense_ids import assign_dense_ids
 from lectern.sources import SPECS, read_stored, write_table
 
@@ -27,12 +27,14 @@ def register_students(spark: SparkSession, store_root: str, forms: DataFrame) ->
     last_person, last_student = (df.agg(F.coalesce(F.max(c), F.lit(0))).first()[0] for df, c in ((people, "person_id"), (students, "student_id")))
 
     asked = assign_dense_ids(forms.select(*PERSON_COLUMNS, *STUDENT_COLUMNS), [F.col("created_at"), F.col("student_no")], last_student + 1, "student_id")
-    known = people.select(ci("cpf").alias("_key"), "person_id")
-    matched = asked.withColumn("_key", ci("cpf")).join(known, "_key", "left").checkpoint()
+    # Equal where tax numbers are equal, and quicker to sort than collated text.
+    same_number = grouping_keys(people.select("cpf").unionByName(asked.select("cpf")), ["cpf"])["cpf"]
+    known = people.select(same_number.alias("_key"), "person_id")
+    matched = asked.withColumn("_key", same_number).join(known, "_key", "left").checkpoint()
     first = (matched.where("person_id is null").groupBy("_key")
              .agg(F.min_by(F.struct("student_id", *PERSON_COLUMNS, "created_at"), "student_id").alias("form")).select("form.*"))
     created = assign_dense_ids(first, [F.col("student_id")], last_person + 1, "new_id")
-    registered = (matched.join(created.select(ci("cpf").alias("_key"), "new_id"), "_key", "left")
+    registered = (matched.join(created.select(same_number.alias("_key"), "new_id"), "_key", "left")
                   .withColumns({"new_person": F.col("person_id").isNull(), "person_id": F.coalesce("person_id", "new_id")}).checkpoint())
 
     write_table(created.withColumnRenamed("new_id", "person_id").select(*SPECS["people"].column_names), store_root, "people", mode="append")
